@@ -50,7 +50,7 @@ def ordered_subsets(items: DataFrame, k: int) -> DataFrame:
 def pair_candidates(frequent_items: DataFrame) -> DataFrame:
     """Every unordered pair of the given items (``business_a < business_b`` order)."""
     pairs = ordered_subsets(frequent_items, 2)
-    return pairs.select(F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"))
+    return pairs.select(F.get("items", 0).alias("item_a"), F.get("items", 1).alias("item_b"))
 
 
 def prefix_candidates(level: DataFrame) -> DataFrame:

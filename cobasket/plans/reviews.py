@@ -107,7 +107,7 @@ def frequent_pairs_table(pairs: DataFrame, s: int) -> DataFrame:
     """The frequent 2-sets as (business_a, business_b, support)."""
     mined = level_wise(pairs, s, max_size=2)
     return mined.where(F.col("size") == 2).select(
-        F.col("items")[0].alias("business_a"), F.col("items")[1].alias("business_b"),
+        F.get("items", 0).alias("business_a"), F.get("items", 1).alias("business_b"),
         "support")
 
 
@@ -239,8 +239,8 @@ def basket_pair_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     level2 = level_wise(pairs, s, max_size=2).where(F.col("size") == 2).select("items")
     matches = containment_join(pairs, level2)
     return matches.select(F.col("basket_id").alias("user_id"),
-                          F.col("items")[0].alias("business_a"),
-                          F.col("items")[1].alias("business_b"))
+                          F.get("items", 0).alias("business_a"),
+                          F.get("items", 1).alias("business_b"))
 
 
 # Views of the mined result --------------------------------------------------
