@@ -53,13 +53,16 @@ def read_pair_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_pair_lines(lines)
 
 
-def read_pair_text(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
+def read_pair_text(spark: SparkSession, path: str, header: str | None = None,
+                   recursive: bool = False) -> DataFrame:
     """(user_id, business_id) from CSV text files at ``path`` (a file or folder).
 
     Without ``header`` the first line of the first file is taken; give it
-    explicitly when the file order is not known.
+    explicitly when the file order is not known.  ``recursive`` also reads
+    the files of nested folders (one per stream batch, for example).
     """
-    text = spark.read.text(path).withColumnRenamed("value", "line")
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    text = reader.text(path).withColumnRenamed("value", "line")
     if header is None:
         first = text.limit(1).collect()
         header = first[0]["line"] if first else None
