@@ -37,6 +37,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType,
@@ -46,6 +47,7 @@ from cobasket.operators.baskets import distinct_pairs
 from cobasket.session import checkpoint_root
 
 DEFAULT_SPLIT_WIDTH = 1024
+DEFAULT_CHECKPOINT_INTERVAL = 4
 
 Threshold = int | DataFrame
 Materialize = Callable[[DataFrame, str], DataFrame]
@@ -87,13 +89,14 @@ class Occurrences:
     None when no basket is wider than ``split_width``.
     """
 
-    def __init__(self, kept: DataFrame, by: Sequence[str], split_width: int):
+    def __init__(self, kept: DataFrame, by: Sequence[str], split_width: int,
+                 may_be_wide: bool = True):
         by = list(by)
         widths = kept.groupBy(*by, "basket_id").agg(F.count("*").alias("_w"))
         wide = (widths.where(F.col("_w") > split_width)
                 .select(*by, "basket_id",
                         F.ceil(F.col("_w") / F.lit(split_width)).cast("int").alias("n_salt")))
-        has_wide = not wide.isEmpty()
+        has_wide = may_be_wide and not wide.isEmpty()
         narrow_pairs = kept.join(wide, [*by, "basket_id"], "left_anti") if has_wide else kept
         baskets = (narrow_pairs.groupBy(*by, "basket_id")
                    .agg(F.array_sort(F.collect_list("item")).alias("_b")))
@@ -152,33 +155,52 @@ def _supports(occ: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] = (),
                max_size: int | None = None, split_width: int = DEFAULT_SPLIT_WIDTH,
-               materialize: Materialize = reliable_checkpoint,
+               checkpoint_interval: int = DEFAULT_CHECKPOINT_INTERVAL,
+               materialize: Materialize | None = None,
                resume_kept: DataFrame | None = None,
                resume_levels: Sequence[DataFrame] = ()) -> DataFrame:
     """Every set contained in at least the threshold of its group's baskets.
 
     ``pairs``: by..., basket_id, item.  Returns by..., items, size, support.
-    ``materialize(df, name)`` stores each finished level (``kept`` for level 1,
-    ``occ<k>`` after); a job that must restart after a failure passes one
-    that writes durable tables, and resumes by passing them back: the level-1
-    ``kept`` pairs as ``resume_kept`` and the finished occurrence tables of
-    levels 2, 3, ... as ``resume_levels``.
+
+    Each level is one Spark job: it extends the previous occurrences, counts,
+    thresholds, and stores the surviving occurrences (persisted, and written
+    as a reliable checkpoint every ``checkpoint_interval`` levels so the
+    lineage stays short and a lost executor costs at most that many levels
+    of recomputation).  The small table of each level's frequent sets is
+    cached by the same job and backs the returned DataFrame.
+
+    ``materialize(df, name)``, when given, stores ``kept`` and every
+    ``occ<k>`` durably instead (a restartable job writes tables), and a run
+    resumes by passing them back: the level-1 ``kept`` pairs as
+    ``resume_kept`` and the finished occurrence tables of levels 2, 3, ...
+    as ``resume_levels``.
     """
     by = list(by)
     if resume_kept is None:
         pairs = distinct_pairs(pairs, by)
         counts = pairs.groupBy(*by, "item").agg(F.count("*").alias("support"))
-        frequent = apply_threshold(counts, min_support, by).select(*by, "item")
-        kept = materialize(pairs.join(frequent, [*by, "item"], "left_semi"), "kept")
+        frequent = apply_threshold(counts, min_support, by).persist()
+        n_frequent = frequent.count()
+        kept = pairs.join(frequent.select(*by, "item"), [*by, "item"], "left_semi")
+        may_be_wide = n_frequent > split_width
+        if materialize:
+            kept = materialize(kept, "kept")
+        elif may_be_wide:
+            kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+        levels = [frequent.select(*by, F.array("item").alias("items"), F.lit(1).alias("size"),
+                                  F.col("support").cast("long"))]
     else:
         kept = resume_kept
-    levels = [kept.groupBy(*by, "item").agg(F.count("*").alias("support"))
-              .select(*by, F.array("item").alias("items"), F.lit(1).alias("size"),
-                      F.col("support").cast("long"))]
-    if kept.isEmpty():
+        levels = [_supports(kept.select(*by, "basket_id", F.array("item").alias("items")), by)]
+        n_frequent = kept.select(*by, "item").distinct().count()
+        may_be_wide = n_frequent > split_width
+    if n_frequent == 0:
         return _finish(levels, by)
-    init = Occurrences(kept, by, split_width)
-    occ = init.occ
+    # A basket holds at most as many frequent items as there are, so the
+    # scan for wide baskets is needed only when that number is large.
+    init = Occurrences(kept, by, split_width, may_be_wide)
+    occ, owned = init.occ, None
     for finished in resume_levels:
         levels.append(_supports(finished, by))
         occ = finished
@@ -193,12 +215,28 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
             wide_items = wide_items.join(surviving, [*by, "item"], "left_semi")
         cand = extend_occurrences(occ, wide_items, by)
         counts = cand.groupBy(*by, "items").agg(F.count("*").alias("support"))
-        frequent = apply_threshold(counts, min_support, by).select(*by, "items")
-        nxt = materialize(cand.join(frequent, [*by, "items"], "left_semi"), f"occ{k}")
-        if nxt.isEmpty():
+        frequent = apply_threshold(counts, min_support, by).persist()
+        nxt = cand.join(frequent.select(*by, "items"), [*by, "items"], "left_semi")
+        if materialize:
+            nxt, stored = materialize(nxt, f"occ{k}"), None
+        elif checkpoint_interval and k % checkpoint_interval == 0:
+            nxt, stored = reliable_checkpoint(nxt), None
+        else:
+            nxt = stored = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        empty = nxt.isEmpty() if materialize or stored is None else nxt.count() == 0
+        if owned is not None:
+            owned.unpersist()
+        owned = stored
+        if empty:
+            frequent.unpersist()
             break
         occ = nxt
-        levels.append(_supports(occ, by))
+        levels.append(frequent.select(*by, "items", F.lit(k).alias("size"),
+                                      F.col("support").cast("long")))
+    if owned is not None:
+        owned.unpersist()
+    if resume_kept is None and not materialize and may_be_wide:
+        kept.unpersist()
     return _finish(levels, by)
 
 

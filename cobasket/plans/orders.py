@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.functions.thresholds import relative_support_value
-from cobasket.operators.baskets import (count_baskets_value, filter_basket_size,
-                                        orient_pairs)
+from cobasket.operators.baskets import (count_baskets_value, distinct_pairs,
+                                        filter_basket_size, orient_pairs)
 from cobasket.operators.mining import counted_schema, frequent_itemsets, level_wise
 from cobasket.sources.tables import read_table
 
 
 def brand_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(order, brand) pairs: lineitem joined to part, brands as text."""
+    """Distinct (order, brand) pairs: lineitem joined to part, brands as text, no nulls."""
     lineitem = read_table(spark, data_dir, "lineitem", ["l_orderkey", "l_partkey"])
     part = read_table(spark, data_dir, "part", ["p_partkey", "p_brand"])
     joined = lineitem.join(part, lineitem.l_partkey == part.p_partkey, "inner")
-    return orient_pairs(joined, "l_orderkey", "p_brand").distinct()
+    return distinct_pairs(orient_pairs(joined, "l_orderkey", "p_brand"))
 
 
 def frequent_brand_sets(spark: SparkSession, data_dir: str, method: str = "apriori") -> DataFrame:

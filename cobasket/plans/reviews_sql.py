@@ -70,6 +70,7 @@ FREQUENT_BRAND_SETS_SQL = _mine("""
 brand_pairs AS (
     SELECT DISTINCT CAST(l_orderkey AS VARCHAR) AS basket_id, CAST(p_brand AS VARCHAR) AS item
     FROM lineitem JOIN part ON p_partkey = l_partkey
+    WHERE p_brand IS NOT NULL
 )""", "(n + 299) // 300", "brand_pairs")
 
 ECONOMY = """
