@@ -178,7 +178,7 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
     """
     by = list(by)
     if resume_kept is None:
-        pairs = distinct_pairs(pairs, by)
+        pairs = distinct_pairs(pairs, by).persist(StorageLevel.MEMORY_AND_DISK)
         counts = pairs.groupBy(*by, "item").agg(F.count("*").alias("support"))
         frequent = apply_threshold(counts, min_support, by).persist()
         n_frequent = frequent.count()
@@ -196,6 +196,8 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
         n_frequent = kept.select(*by, "item").distinct().count()
         may_be_wide = n_frequent > split_width
     if n_frequent == 0:
+        if resume_kept is None:
+            pairs.unpersist()
         return _finish(levels, by)
     # A basket holds at most as many frequent items as there are, so the
     # scan for wide baskets is needed only when that number is large.
@@ -235,8 +237,10 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
                                       F.col("support").cast("long")))
     if owned is not None:
         owned.unpersist()
-    if resume_kept is None and not materialize and may_be_wide:
-        kept.unpersist()
+    if resume_kept is None:
+        if not materialize and may_be_wide:
+            kept.unpersist()
+        pairs.unpersist()
     return _finish(levels, by)
 
 

@@ -66,8 +66,8 @@ def report_lines(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
     levels the same way.  With nothing mined only the headings remain.
     """
     spark = candidates.sparkSession
-    cand_levels = group_by_size(candidates).select("size", "itemsets").cache()
-    n_cand = cand_levels.count()
+    cand_levels = group_by_size(candidates).select("size", "itemsets")
+    n_cand = candidates.select("size").distinct().count()
     freq_levels = group_by_size(frequent).select("size", "itemsets")
     head = spark.createDataFrame(
         [(1, "Candidates:"), (2 + 2 * n_cand, "Frequent Itemsets:")], "line_no int, line string")

@@ -64,8 +64,7 @@ def heavy_hitters(df: DataFrame, key: str, fraction: float, error: float) -> Dat
     k = math.ceil(1.0 / error)
     summaries = (df.select(F.col(key).cast("string").alias("key"))
                  .mapInPandas(_misra_gries(k), "key string, count long, rows long"))
-    summaries = summaries.cache()
-    total = summaries.agg(F.sum("rows")).first()[0] or 0
+    total = df.where(F.col(key).isNotNull()).count()
     cut = (fraction - error) * total
     return (summaries.where(F.col("key").isNotNull()).groupBy("key")
             .agg(F.sum("count").alias("estimate"))

@@ -50,7 +50,6 @@ def business_user_pairs(interactions: DataFrame, by: Sequence[str] = ()) -> Data
 def mine_relative(pairs: DataFrame, divisor: int, minimum: int,
                   split_width: int = DEFAULT_SPLIT_WIDTH) -> DataFrame:
     """Mine with s = max(minimum, ceil(N / divisor)); empty when there are no baskets."""
-    pairs = pairs.cache()
     n = count_baskets_value(pairs)
     if n == 0:
         return pairs.sparkSession.createDataFrame([], counted_schema())

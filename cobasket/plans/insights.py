@@ -27,10 +27,10 @@ from cobasket.sources.tables import read_table
 
 
 def _mined(spark: SparkSession, data_dir: str):
-    pairs = nv_pairs(spark, data_dir).cache()
+    pairs = nv_pairs(spark, data_dir)
     n = count_baskets_value(pairs)
     s = relative_support_value(n, 200, 5)
-    frequent = level_wise(pairs, s).cache() if n else spark.createDataFrame([], counted_schema())
+    frequent = level_wise(pairs, s) if n else spark.createDataFrame([], counted_schema())
     return pairs, n, s, frequent
 
 
@@ -86,7 +86,7 @@ def approx_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_review_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of businesses connected through frequent co-reviewed pairs."""
-    pairs = nv_pairs(spark, data_dir).cache()
+    pairs = nv_pairs(spark, data_dir)
     n = count_baskets_value(pairs)
     if n == 0:
         return spark.createDataFrame([], "business_id string, component string, size bigint")
@@ -99,7 +99,7 @@ def co_review_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_support_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly support of every overall frequent pair (years with at least one co-reviewer)."""
     inter = load_nv_interactions(spark, data_dir, ["review_date"])
-    pairs = user_business_pairs(inter).cache()
+    pairs = user_business_pairs(inter)
     n = count_baskets_value(pairs)
     if n == 0:
         return spark.createDataFrame([], "business_a string, business_b string, year int, support bigint")
@@ -168,7 +168,7 @@ def approx_pair_support(spark: SparkSession, data_dir: str) -> DataFrame:
     ceil(e / 0.0005) and depth ceil(ln 100); an estimate is never below the
     true count and exceeds it by more than 0.0005 P with probability <= 1%.
     """
-    pairs = nv_pairs(spark, data_dir).cache()
+    pairs = nv_pairs(spark, data_dir)
     n = count_baskets_value(pairs)
     if n == 0:
         return spark.createDataFrame([], "business_a string, business_b string, estimate bigint")
@@ -200,7 +200,7 @@ def approx_business_sets(spark: SparkSession, data_dir: str, seed: int = 7) -> D
     or more.  Sets are mined in the sample at 0.9 f s and reported with
     support / f; when f reaches 1 the job is exact.
     """
-    pairs = nv_pairs(spark, data_dir).cache()
+    pairs = nv_pairs(spark, data_dir)
     n = count_baskets_value(pairs)
     if n == 0:
         return spark.createDataFrame([], counted_schema())

@@ -39,6 +39,7 @@ def als_business_recommendations(spark: SparkSession, data_dir: str, k: int = 10
     train = ratings.join(users, "user_id").join(items, "business_id").cache()
     model = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="u", itemCol="b",
                 ratingCol="rating", coldStartStrategy="drop", seed=seed).fit(train)
+    train.unpersist()
     seen = train.select("u", "b")
     recs = (model.recommendForAllUsers(k + 50)
             .select("u", F.explode("recommendations").alias("r"))
@@ -79,6 +80,7 @@ def review_stars_classifier(spark: SparkSession, data_dir: str, test_fraction: f
                            regParam=0.01, family="multinomial"),
     ])
     model = pipeline.fit(labelled.where(F.col("split") == "train"))
+    labelled.unpersist()
     scored = model.transform(labelled)
     return scored.select("review_id", F.col("stars").cast("int"),
                          (F.col("prediction") + 1).cast("int").alias("predicted_stars"), "split")

@@ -28,7 +28,7 @@ def brand_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_brand_sets(spark: SparkSession, data_dir: str, method: str = "apriori") -> DataFrame:
     """Sets of brands ordered together in at least one in 300 orders (s = ceil(N / 300))."""
-    pairs = brand_pairs(spark, data_dir).cache()
+    pairs = brand_pairs(spark, data_dir)
     n = count_baskets_value(pairs)
     if n == 0:
         return spark.createDataFrame([], counted_schema())

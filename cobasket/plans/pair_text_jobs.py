@@ -60,14 +60,13 @@ def mine_with_report(pairs: DataFrame, divisor: int, minimum: int, policy: str,
     ``report_dir`` is given.
     """
     spark = pairs.sparkSession
-    pairs = pairs.cache()
     n = count_baskets_value(pairs)
     if n == 0:
         empty = spark.createDataFrame([], counted_schema())
         lines = report_ops.report_lines(empty, empty)
     else:
         s = relative_support_value(n, divisor, minimum)
-        frequent = level_wise(pairs, s).cache()
+        frequent = level_wise(pairs, s)
         candidates = son_candidates(pairs, s, n=2, policy=policy)
         lines = report_ops.report_lines(candidates, frequent)
         empty = frequent
@@ -167,7 +166,7 @@ def mine_business_sets_resumable(spark: SparkSession, data_dir: str,
     lines = read_table(spark, data_dir, "pair_lines", ["line_id", "line"])
     if state_dir is None:
         state_dir = f"{output_root(spark)}/mine_business_sets_resumable/{_fingerprint(lines)}"
-    pairs = _user_business(spark, data_dir).cache()
+    pairs = _user_business(spark, data_dir)
     n = count_baskets_value(pairs)
     if n == 0:
         return spark.createDataFrame([], counted_schema())

@@ -36,7 +36,7 @@ def nv_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _nv_setup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int, int]:
-    pairs = nv_pairs(spark, data_dir).cache()
+    pairs = nv_pairs(spark, data_dir)
     n = count_baskets_value(pairs)
     return pairs, n, relative_support_value(n, 200, 5)
 
@@ -280,7 +280,7 @@ def frequent_sets_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_sets_report(spark: SparkSession, data_dir: str,
                          output_dir: str | None = None) -> DataFrame:
     """Write the report as one text file (replacing an earlier one) and return its lines."""
-    lines = frequent_sets_report_lines(spark, data_dir).cache()
+    lines = frequent_sets_report_lines(spark, data_dir)
     path = output_dir or fresh_output_dir(spark, "frequent_sets_report")
     report_ops.write_report(lines, path)
     return lines
