@@ -90,3 +90,14 @@ def chunk_by_last_character(basket_col: str = "basket_id", n: int = 2) -> Column
     """Chunk of a basket: code point of the last character of its id, mod ``n``."""
     from cobasket.functions.itemsets import last_code_point
     return F.pmod(last_code_point(basket_col), F.lit(n)).cast("int")
+
+
+def extract_interactions(fact: DataFrame, dim: DataFrame, key: str, user: str,
+                         col: str, value) -> DataFrame:
+    """One (user, key) row per fact row whose dimension row has ``col == value``.
+
+    Both sides are joined as they are, so repeated fact rows and repeated
+    dimension rows multiply; nothing is deduplicated.
+    """
+    matching = filter_attribute(dim, col, value).select(key)
+    return join_dimension(fact.select(user, key), matching, key).select(user, key)

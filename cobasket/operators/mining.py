@@ -49,7 +49,7 @@ from cobasket.session import checkpoint_root
 DEFAULT_SPLIT_WIDTH = 1024
 DEFAULT_CHECKPOINT_INTERVAL = 4
 
-Threshold = int | DataFrame
+Threshold = int | DataFrame | Callable[[int], int]
 Materialize = Callable[[DataFrame, str], DataFrame]
 
 
@@ -162,6 +162,9 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
     """Every set contained in at least the threshold of its group's baskets.
 
     ``pairs``: by..., basket_id, item.  Returns by..., items, size, support.
+    ``min_support`` is a count, a table (by..., min_support) per group, or a
+    function of the number of baskets N (counted on the persisted input, so
+    the input is read once); with no baskets the result is empty.
 
     Each level is one Spark job: it extends the previous occurrences, counts,
     thresholds, and stores the surviving occurrences (persisted, and written
@@ -179,6 +182,9 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
     by = list(by)
     if resume_kept is None:
         pairs = distinct_pairs(pairs, by).persist(StorageLevel.MEMORY_AND_DISK)
+        if callable(min_support) and not isinstance(min_support, DataFrame):
+            n_baskets = int(pairs.agg(F.countDistinct("basket_id")).first()[0])
+            min_support = min_support(n_baskets) if n_baskets else 1
         counts = pairs.groupBy(*by, "item").agg(F.count("*").alias("support"))
         frequent = apply_threshold(counts, min_support, by).persist()
         n_frequent = frequent.count()

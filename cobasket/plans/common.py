@@ -50,11 +50,8 @@ def business_user_pairs(interactions: DataFrame, by: Sequence[str] = ()) -> Data
 def mine_relative(pairs: DataFrame, divisor: int, minimum: int,
                   split_width: int = DEFAULT_SPLIT_WIDTH) -> DataFrame:
     """Mine with s = max(minimum, ceil(N / divisor)); empty when there are no baskets."""
-    n = count_baskets_value(pairs)
-    if n == 0:
-        return pairs.sparkSession.createDataFrame([], counted_schema())
-    s = relative_support_value(n, divisor, minimum)
-    return level_wise(pairs, s, split_width=split_width)
+    return level_wise(pairs, lambda n: relative_support_value(n, divisor, minimum),
+                      split_width=split_width)
 
 
 def mine_relative_by(pairs: DataFrame, by: Sequence[str], divisor: int, minimum: int,

@@ -29,11 +29,12 @@ def brand_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_brand_sets(spark: SparkSession, data_dir: str, method: str = "apriori") -> DataFrame:
     """Sets of brands ordered together in at least one in 300 orders (s = ceil(N / 300))."""
     pairs = brand_pairs(spark, data_dir)
+    if method == "apriori":
+        return level_wise(pairs, lambda n: relative_support_value(n, 300, 1))
     n = count_baskets_value(pairs)
     if n == 0:
         return spark.createDataFrame([], counted_schema())
-    s = relative_support_value(n, 300, 1)
-    return frequent_itemsets(pairs, s, method=method)
+    return frequent_itemsets(pairs, relative_support_value(n, 300, 1), method=method)
 
 
 def economy_lines(spark: SparkSession, data_dir: str) -> DataFrame:

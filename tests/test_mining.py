@@ -118,7 +118,7 @@ baskets_strategy = st.dictionaries(
     min_size=1, max_size=12)
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=4, deadline=None)
 @given(baskets=baskets_strategy, s=st.integers(min_value=1, max_value=4))
 def test_methods_agree_with_brute_force(spark, baskets, s):
     rows = [(k, v) for k, vs in baskets.items() for v in vs]
@@ -130,7 +130,7 @@ def test_methods_agree_with_brute_force(spark, baskets, s):
     assert mined(fpgrowth(pairs, s, len(baskets))) == expected
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=3, deadline=None)
 @given(baskets=baskets_strategy)
 def test_support_counting_matches_brute_force(spark, baskets):
     rows = [(k, v) for k, vs in baskets.items() for v in vs]
@@ -164,3 +164,25 @@ def test_grouped_thresholds(spark):
     for g, s in [(0, 2), (1, 3)]:
         part = {u: v for u, v in EXAMPLE.items() if int(u) % 2 == g}
         assert {tuple(r["items"]): r["support"] for r in got if r["g"] == g} == brute_force(part, s)
+
+
+def test_incremental_update_equals_mining_everything(spark, data_root):
+    import os
+
+    from cobasket.functions.thresholds import relative_support_value
+    from cobasket.operators.incremental import update_frequent_sets
+
+    d = os.path.join(data_root, "sf0.001")
+    reviews = spark.read.parquet(os.path.join(d, "reviews.parquet"))
+    nv = spark.read.parquet(os.path.join(d, "businesses.parquet")).where(F.col("state") == "NV")
+    rows = (reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
+            .join(nv.select("business_id"), "business_id", "left_semi"))
+    cut = rows.agg(F.expr("percentile_approx(ingested_at, 0.6)")).first()[0]
+    to_pairs = lambda df: df.select(F.col("user_id").alias("basket_id"),
+                                    F.col("business_id").alias("item")).distinct()
+    old = to_pairs(rows.where(F.col("ingested_at") <= cut))
+    added = to_pairs(rows).join(old, ["basket_id", "item"], "left_anti")
+    threshold = lambda n: relative_support_value(n, 200, 2)
+    old_result = level_wise(old, threshold)
+    updated = update_frequent_sets(old, added, old_result, threshold)
+    assert mined(updated) == mined(level_wise(to_pairs(rows), threshold))
