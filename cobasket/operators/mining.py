@@ -48,6 +48,9 @@ from cobasket.session import checkpoint_root
 
 DEFAULT_SPLIT_WIDTH = 1024
 DEFAULT_CHECKPOINT_INTERVAL = 4
+# A level table with at most this many rows is broadcast to the semi-joins;
+# its row count is always known first (sets of a few ids: tens of MB at most).
+MAX_BROADCAST_ROWS = 200_000
 
 Threshold = int | DataFrame | Callable[[int], int]
 Materialize = Callable[[DataFrame, str], DataFrame]
@@ -147,6 +150,16 @@ def extend_occurrences(occ: DataFrame, wide_items: DataFrame | None,
     return narrow.unionByName(wide)
 
 
+def semi_join_counted(big: DataFrame, small: DataFrame, keys: Sequence[str],
+                      small_rows: int) -> DataFrame:
+    """``big`` rows whose keys are in ``small``; ``small`` is broadcast when its
+    counted size is under the bound, so ``big`` is not shuffled at all."""
+    side = small.select(*keys)
+    if small_rows <= MAX_BROADCAST_ROWS:
+        side = F.broadcast(side)
+    return big.join(side, list(keys), "left_semi")
+
+
 def _supports(occ: DataFrame, by: Sequence[str]) -> DataFrame:
     return (occ.groupBy(*by, "items").agg(F.count("*").alias("support"))
             .select(*by, "items", F.size("items").cast("int").alias("size"),
@@ -188,7 +201,7 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
         counts = pairs.groupBy(*by, "item").agg(F.count("*").alias("support"))
         frequent = apply_threshold(counts, min_support, by).persist()
         n_frequent = frequent.count()
-        kept = pairs.join(frequent.select(*by, "item"), [*by, "item"], "left_semi")
+        kept = semi_join_counted(pairs, frequent, [*by, "item"], n_frequent)
         may_be_wide = n_frequent > split_width
         if materialize:
             kept = materialize(kept, "kept")
@@ -224,20 +237,21 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
         cand = extend_occurrences(occ, wide_items, by)
         counts = cand.groupBy(*by, "items").agg(F.count("*").alias("support"))
         frequent = apply_threshold(counts, min_support, by).persist()
-        nxt = cand.join(frequent.select(*by, "items"), [*by, "items"], "left_semi")
+        n_level = frequent.count()
+        if n_level == 0:
+            frequent.unpersist()
+            break
+        nxt = semi_join_counted(cand, frequent, [*by, "items"], n_level)
         if materialize:
             nxt, stored = materialize(nxt, f"occ{k}"), None
         elif checkpoint_interval and k % checkpoint_interval == 0:
             nxt, stored = reliable_checkpoint(nxt), None
         else:
             nxt = stored = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        empty = nxt.isEmpty() if materialize or stored is None else nxt.count() == 0
+            nxt.count()
         if owned is not None:
             owned.unpersist()
         owned = stored
-        if empty:
-            frequent.unpersist()
-            break
         occ = nxt
         levels.append(frequent.select(*by, "items", F.lit(k).alias("size"),
                                       F.col("support").cast("long")))

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.operators.baskets import distinct_pairs
 from cobasket.operators.mining import (DEFAULT_SPLIT_WIDTH, Occurrences,
-                                       extend_occurrences, reliable_checkpoint)
+                                       extend_occurrences, reliable_checkpoint,
+                                       semi_join_counted)
 
 
 def containment_join(pairs: DataFrame, itemsets: DataFrame, *, by: Sequence[str] = (),
@@ -25,8 +27,11 @@ def containment_join(pairs: DataFrame, itemsets: DataFrame, *, by: Sequence[str]
     ``itemsets`` has column ``items`` (canonical arrays) and the ``by`` columns.
     Level ``k`` keeps only the occurrences that are a length-k prefix of some
     wanted set, so the work is bounded by the prefixes that really occur.
+    The prefix tables are counted first and broadcast when small, so the
+    occurrences are never shuffled to meet them.
     """
     by = list(by)
+    keys = [*by, "items"]
     wanted = reliable_checkpoint(
         itemsets.select(*by, "items").where(F.size("items") > 0).distinct()
         .withColumn("_k", F.size("items")))
@@ -35,8 +40,14 @@ def containment_join(pairs: DataFrame, itemsets: DataFrame, *, by: Sequence[str]
         return (pairs.select(*by, "basket_id").limit(0)
                 .withColumn("items", F.array().cast("array<string>")))
     pairs = distinct_pairs(pairs, by)
-    all_items = wanted.select(*by, F.explode("items").alias("item")).distinct()
-    kept = reliable_checkpoint(pairs.join(all_items, [*by, "item"], "left_semi"))
+    all_items = wanted.select(*by, F.explode("items").alias("item")).distinct().persist()
+    n_items = all_items.count()
+    kept = semi_join_counted(pairs, all_items, [*by, "item"], n_items).persist(
+        StorageLevel.MEMORY_AND_DISK)
+
+    def restricted(df: DataFrame, table: DataFrame) -> DataFrame:
+        table = table.persist()
+        return semi_join_counted(df, table, keys, table.count()), table
 
     def prefixes(k: int) -> DataFrame:
         return (wanted.where(F.col("_k") >= k)
@@ -45,17 +56,28 @@ def containment_join(pairs: DataFrame, itemsets: DataFrame, *, by: Sequence[str]
     def whole(k: int) -> DataFrame:
         return wanted.where(F.col("_k") == k).select(*by, "items")
 
-    init = Occurrences(kept, by, split_width)
-    occ = reliable_checkpoint(init.occ.join(prefixes(1), [*by, "items"], "left_semi"))
-    matches = [occ.join(whole(1), [*by, "items"], "left_semi")]
+    held = [all_items, kept]
+    init = Occurrences(kept, by, split_width, n_items > split_width)
+    occ, table = restricted(init.occ, prefixes(1))
+    occ = occ.persist(StorageLevel.MEMORY_AND_DISK)
+    held += [occ, table]
+    match, table = restricted(occ, whole(1))
+    matches = [match]
+    held.append(table)
     for k in range(2, max_k + 1):
-        cand = extend_occurrences(occ, init.wide_items, by)
-        occ = reliable_checkpoint(cand.join(prefixes(k), [*by, "items"], "left_semi"))
-        matches.append(occ.join(whole(k), [*by, "items"], "left_semi"))
+        occ, table = restricted(extend_occurrences(occ, init.wide_items, by), prefixes(k))
+        occ = occ.persist(StorageLevel.MEMORY_AND_DISK)
+        held += [occ, table]
+        match, table = restricted(occ, whole(k))
+        matches.append(match)
+        held.append(table)
     out = matches[0]
     for m in matches[1:]:
         out = out.unionByName(m)
-    return out.select(*by, "basket_id", "items")
+    out = reliable_checkpoint(out.select(*by, "basket_id", "items"))
+    for df in held:
+        df.unpersist()
+    return out
 
 
 def itemset_support(pairs: DataFrame, itemsets: DataFrame, *, by: Sequence[str] = (),

@@ -20,7 +20,7 @@ from cobasket.operators.graph import connected_components
 from cobasket.operators.mining import (DEFAULT_SPLIT_WIDTH, Occurrences, counted_schema,
                                        extend_occurrences, level_wise)
 from cobasket.operators.similarity import approx_jaccard_pairs, jaccard_pairs
-from cobasket.operators.support import itemset_support
+from cobasket.operators.support import containment_join
 from cobasket.plans.common import load_nv_interactions, user_business_pairs
 from cobasket.plans.reviews import frequent_pairs_table, nv_pairs
 from cobasket.sources.tables import read_table
@@ -97,7 +97,11 @@ def co_review_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_support_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly support of every overall frequent pair (years with at least one co-reviewer)."""
+    """Yearly support of every overall frequent pair (years with at least one co-reviewer).
+
+    A basket here is one user's businesses within one year, keyed by user and
+    year together, so one containment join counts every pair in every year.
+    """
     inter = load_nv_interactions(spark, data_dir, ["review_date"])
     pairs = user_business_pairs(inter)
     n = count_baskets_value(pairs)
@@ -105,20 +109,13 @@ def pair_support_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], "business_a string, business_b string, year int, support bigint")
     frequent = frequent_pairs_table(pairs, relative_support_value(n, 200, 5))
     wanted = frequent.select(F.array("business_a", "business_b").alias("items"))
-    yearly = user_business_pairs(inter.withColumn("year", F.year("review_date").cast("int")),
-                                 ["year"])
-    years = yearly.select("year").distinct()
-    per_year = itemset_support(yearly, _per_year(wanted, years), by=["year"])
-    return per_year.select(F.get("items", 0).alias("business_a"), F.get("items", 1).alias("business_b"),
-                           "year", "support")
-
-
-def _per_year(wanted: DataFrame, years: DataFrame) -> DataFrame:
-    # Every wanted pair is counted in every year that has interactions; the
-    # years table has one row per calendar year, a size bounded by the
-    # calendar, so it is replicated by a broadcast join on a constant key.
-    return (wanted.withColumn("_k", F.lit(1))
-            .join(F.broadcast(years.withColumn("_k", F.lit(1))), "_k").drop("_k"))
+    yearly = (inter.select(F.concat_ws("|", F.year("review_date").cast("string"), "user_id")
+                           .alias("basket_id"), F.col("business_id").alias("item")).distinct())
+    matches = containment_join(yearly, wanted)
+    return (matches.withColumn("year", F.substring_index("basket_id", "|", 1).cast("int"))
+            .groupBy("items", "year").agg(F.count("*").alias("support"))
+            .select(F.get("items", 0).alias("business_a"), F.get("items", 1).alias("business_b"),
+                    "year", F.col("support").cast("long")))
 
 
 # Sketches -------------------------------------------------------------------
