@@ -39,9 +39,19 @@ def als_business_recommendations(spark: SparkSession, data_dir: str, k: int = 10
     train = ratings.join(users, "user_id").join(items, "business_id").cache()
     model = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="u", itemCol="b",
                 ratingCol="rating", coldStartStrategy="drop", seed=seed).fit(train)
-    train.unpersist()
     seen = train.select("u", "b")
-    recs = (model.recommendForAllUsers(k + 50)
+    # A user's top k unseen businesses lie within its top k + (businesses seen).
+    # Most users take a short list; users past ``light_seen`` are scored on
+    # their own with a list long enough for the heaviest of them.
+    light_seen = 50
+    heavy = (seen.groupBy("u").agg(F.count("*").alias("n_seen"))
+             .where(F.col("n_seen") > light_seen).cache())
+    candidates = model.recommendForAllUsers(k + light_seen).join(heavy.select("u"), "u", "left_anti")
+    max_seen = heavy.agg(F.max("n_seen")).first()[0]
+    if max_seen is not None:
+        candidates = candidates.unionByName(
+            model.recommendForUserSubset(heavy.select("u"), k + max_seen))
+    recs = (candidates
             .select("u", F.explode("recommendations").alias("r"))
             .select("u", F.col("r.b").alias("b"), F.col("r.rating").alias("score"))
             .join(seen, ["u", "b"], "left_anti"))
@@ -60,27 +70,48 @@ def review_stars_classifier(spark: SparkSession, data_dir: str, test_fraction: f
     except a held-out ``test_fraction`` chosen by a hash of the review id.
     Returns every such review with its prediction and its split.
     """
+    reviews = latest_versions(read_table(spark, data_dir, "reviews", REVIEW_COLUMNS))
+    labelled = (reviews.where(F.col("text").isNotNull() & F.col("stars").isNotNull())
+                .select("review_id", "text", F.col("stars").cast("int").alias("stars")))
+    return star_classifier(labelled, test_fraction, seed)
+
+
+def star_classifier(labelled: DataFrame, test_fraction: float = 0.2, seed: int = 42,
+                    reg_params: tuple[float, ...] = (0.01, 0.1, 1.0)) -> DataFrame:
+    """Fit and apply the star classifier on ``(review_id, text, stars)`` rows.
+
+    Rows whose hashed id falls in ``test_fraction`` are held out.  The
+    regularisation strength is chosen on a validation share of the training
+    rows, so text that says little about the stars gives a model that falls
+    back to the class priors instead of fitting noise.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
+    from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
-    reviews = latest_versions(read_table(spark, data_dir, "reviews", REVIEW_COLUMNS))
-    labelled = (reviews.where(F.col("text").isNotNull() & F.col("stars").isNotNull())
-                .select("review_id", "text", "stars",
-                        (F.col("stars") - 1).cast("double").alias("label"),
-                        F.when(F.pmod(F.xxhash64(F.lit(seed), "review_id"), F.lit(1000))
-                               < int(test_fraction * 1000), "test").otherwise("train")
-                        .alias("split"))
-                .cache())
+    split = (labelled
+             .select("review_id", "text", "stars",
+                     (F.col("stars") - 1).cast("double").alias("label"),
+                     F.when(F.pmod(F.xxhash64(F.lit(seed), "review_id"), F.lit(1000))
+                            < int(test_fraction * 1000), "test").otherwise("train")
+                     .alias("split"))
+             .cache())
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
+                            family="multinomial")
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
-                           regParam=0.01, family="multinomial"),
+        lr,
     ])
-    model = pipeline.fit(labelled.where(F.col("split") == "train"))
-    labelled.unpersist()
-    scored = model.transform(labelled)
+    tuner = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build(),
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
+        trainRatio=0.75, seed=seed)
+    model = tuner.fit(split.where(F.col("split") == "train")).bestModel
+    scored = model.transform(split)
     return scored.select("review_id", F.col("stars").cast("int"),
                          (F.col("prediction") + 1).cast("int").alias("predicted_stars"), "split")

@@ -102,11 +102,11 @@ def test_candidate_joins(spark):
         ("x", "y"), ("x", "z"), ("y", "z")}
 
 
-def brute_force(baskets, s):
+def brute_force(baskets, s, max_size=None):
     counts = {}
     for items in baskets.values():
         items = sorted(set(items))
-        for k in range(1, len(items) + 1):
+        for k in range(1, min(len(items), max_size or len(items)) + 1):
             for combo in itertools.combinations(items, k):
                 counts[combo] = counts.get(combo, 0) + 1
     return {c: n for c, n in counts.items() if n >= s}
@@ -150,7 +150,7 @@ def test_hot_basket_is_salted_and_counted_in_full(spark):
     baskets = {}
     for b, i in rows:
         baskets.setdefault(b, []).append(i)
-    expected = {k: v for k, v in brute_force(baskets, 3).items() if len(k) <= 3}
+    expected = brute_force(baskets, 3, max_size=3)
     assert mined(level_wise(pairs, 3, split_width=8, max_size=3)) == expected
     matches = containment_join(pairs, spark.createDataFrame([(["i00", "i01"],)], "items array<string>"),
                                split_width=8)
