@@ -147,36 +147,65 @@ def _closed_windows(stream: DataFrame, key_cols: list[str], key_types: str) -> D
                                     GroupStateTimeout.EventTimeTimeout))
 
 
+def _windows_open_at_end(spark: SparkSession, checkpoint: str, key_cols: list[str]) -> DataFrame | None:
+    """Window keys still held in the stream's state, read from its checkpoint.
+
+    When the input is complete no row can still arrive for them, so they are
+    final although the arrival watermark never passed their close.
+    """
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except Exception:
+        return None
+    return state.select(*[F.col(f"key.{c}").alias(c) for c in key_cols],
+                        F.col("value.groupState.rows").alias("rows"))
+
+
+def _end_dir(root: str) -> str:
+    # Rewritten by every run: windows closed by later arrivals move to batch folders.
+    return f"{root}/open_at_end"
+
+
 def stream_monthly_business_counts(spark: SparkSession, data_dir: str,
-                                   out_dir: str | None = None) -> DataFrame:
+                                   out_dir: str | None = None,
+                                   input_complete: bool = True) -> DataFrame:
     """Reviews and distinct reviewers per business and month, emitted once each month is final.
 
     State is kept per (business, month, user), a key that a hot business
     spreads over all tasks; the final rows of a month all time out in the
-    same micro-batch, where they are summed per (business, month).
+    same micro-batch, where they are summed per (business, month).  With
+    ``input_complete`` (a finished table replayed as a stream) the months
+    still open when the input ends are final too and are emitted at the end.
     """
     out = out_dir or fresh_output_dir(spark, "stream_monthly_business_counts")
+    keys = ["business_id", "month", "user_id"]
     rows = counted_month_rows(stream_table(spark, data_dir, "reviews"))
-    closed = _closed_windows(rows, ["business_id", "month", "user_id"],
-                             "business_id string, month date, user_id string")
+    closed = _closed_windows(rows, keys, "business_id string, month date, user_id string")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def write_counts(batch: DataFrame, path: str) -> None:
         counts = batch.groupBy("business_id", "month").agg(
             F.sum("rows").alias("reviews"), F.count("user_id").alias("users"))
-        counts.write.mode("overwrite").parquet(_batch_dir(f"{out}/counts", batch_id))
+        counts.write.mode("overwrite").parquet(path)
 
-    run_batches(closed, handle, f"{out}/_checkpoint")
+    run_batches(closed, lambda batch, batch_id: write_counts(batch, _batch_dir(f"{out}/counts", batch_id)),
+                f"{out}/_checkpoint")
+    still_open = _windows_open_at_end(spark, f"{out}/_checkpoint", keys) if input_complete else None
+    if still_open is not None:
+        write_counts(still_open, _end_dir(f"{out}/counts"))
     return _read_batches(spark, f"{out}/counts",
                          "business_id string, month date, reviews bigint, users bigint")
 
 
 def stream_monthly_frequent_pairs(spark: SparkSession, data_dir: str,
-                                  out_dir: str | None = None, min_support: int = 5) -> DataFrame:
+                                  out_dir: str | None = None, min_support: int = 5,
+                                  input_complete: bool = True) -> DataFrame:
     """Nevada business pairs in at least 5 users' baskets of one month, per final month.
 
     Distinct (month, user, business) interactions are held as state until
     the month closes; the closed months of a micro-batch are then mined for
-    frequent pairs with the batch miner, grouped by month.
+    frequent pairs with the batch miner, grouped by month.  With
+    ``input_complete`` the months still open when the input ends are mined
+    at the end.
     """
     out = out_dir or fresh_output_dir(spark, "stream_monthly_frequent_pairs")
     nv = (read_table(spark, data_dir, "businesses", ["business_id", "state"])
@@ -184,18 +213,22 @@ def stream_monthly_frequent_pairs(spark: SparkSession, data_dir: str,
     rows = counted_month_rows(stream_table(spark, data_dir, "reviews")
                               .where(F.col("user_id").isNotNull()))
     rows = rows.join(nv, "business_id", "left_semi")
-    closed = _closed_windows(rows, ["month", "user_id", "business_id"],
-                             "month date, user_id string, business_id string")
+    keys = ["month", "user_id", "business_id"]
+    closed = _closed_windows(rows, keys, "month date, user_id string, business_id string")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def write_pairs(batch: DataFrame, path: str) -> None:
         pairs = batch.select("month", F.col("user_id").alias("basket_id"),
                              F.col("business_id").alias("item"))
         mined = level_wise(pairs, min_support, by=["month"], max_size=2).where(F.col("size") == 2)
         (mined.select("month", F.get("items", 0).alias("business_a"),
                       F.get("items", 1).alias("business_b"), "support")
-         .write.mode("overwrite").parquet(_batch_dir(f"{out}/pairs", batch_id)))
+         .write.mode("overwrite").parquet(path))
 
-    run_batches(closed, handle, f"{out}/_checkpoint")
+    run_batches(closed, lambda batch, batch_id: write_pairs(batch, _batch_dir(f"{out}/pairs", batch_id)),
+                f"{out}/_checkpoint")
+    still_open = _windows_open_at_end(spark, f"{out}/_checkpoint", keys) if input_complete else None
+    if still_open is not None:
+        write_pairs(still_open, _end_dir(f"{out}/pairs"))
     return _read_batches(spark, f"{out}/pairs",
                          "month date, business_a string, business_b string, support bigint")
 

@@ -5,6 +5,7 @@ import os
 import duckdb
 
 from cobasket.plans import insights
+from cobasket.plans.reviews import frequent_business_pairs
 
 
 def d01(data_root):
@@ -49,7 +50,7 @@ def test_quantiles_and_pair_sketch(spark, data_root):
         assert lo - 0.001 * n <= r["q"] * n <= hi + 0.001 * n
         assert r["max_size"] == sizes[-1]
     est = {(r[0], r[1]): r[2] for r in insights.approx_pair_support(spark, d).collect()}
-    exact = {(r[0], r[1]): r[2] for r in insights.frequent_business_pairs(spark, d).collect()}
+    exact = {(r[0], r[1]): r[2] for r in frequent_business_pairs(spark, d).collect()}
     assert set(est) == set(exact)
     assert all(est[k] >= exact[k] for k in exact)
 
