@@ -1,9 +1,12 @@
-"""Connected components of an edge table by iterative label propagation.
+"""Connected components of an edge table by alternating star contraction.
 
-Every vertex starts with its own id as label and repeatedly takes the
-smallest label among itself and its neighbours, until no label changes.
-Each round is a join and an aggregation; the labels are checkpointed every
-round so the plan stays short.
+The edges are rewritten until every vertex points straight at the smallest
+vertex of its component.  A large-star step hangs the larger neighbours of a
+vertex under the smallest one, a small-star step does the same for the smaller
+neighbours; the length of a chain shrinks by a constant factor per pair of
+steps, so the number of rounds grows with its logarithm.  Minima are taken by
+map-side aggregation and joined back, so a hub with very many neighbours is
+never gathered in one group.
 """
 
 from __future__ import annotations
@@ -14,27 +17,45 @@ from pyspark.sql import functions as F
 from cobasket.operators.mining import reliable_checkpoint
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(vertex, component, size): component is the smallest vertex id reachable."""
-    both = (edges.select(F.col("src").alias("v"), F.col("dst").alias("u"))
-            .unionByName(edges.select(F.col("dst").alias("v"), F.col("src").alias("u")))
-            .distinct())
-    both = reliable_checkpoint(both)
-    labels = reliable_checkpoint(both.select("v").distinct().withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
-        incoming = (both.join(labels.select(F.col("v").alias("u"), F.col("label").alias("_l")), "u")
-                    .groupBy("v").agg(F.min("_l").alias("_l")))
-        new = (labels.join(incoming, "v", "left")
-               .select("v", F.least("label", F.coalesce("_l", "label")).alias("label")))
-        new = reliable_checkpoint(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "v") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """(v, m) for every neighbour v > u, m being the smallest vertex around u."""
+    both = edges.unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
+    least = both.groupBy("u").agg(F.min("v").alias("m"))
+    return (both.where("v > u").join(least, "u")
+            .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang u and its smaller neighbours under the smallest of them; needs v < u."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(vertex, root) for each vertex of ``edges(src, dst)``; root is the smallest reachable.
+
+    Self loops and rows with a null end are ignored.
+    """
+    links = reliable_checkpoint(
+        edges.where("src != dst")
+        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
+    state = None
+    while True:
+        links = reliable_checkpoint(_small_star(_large_star(links)))
+        seen = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if seen == state:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select(F.col("v").alias("vertex"),
-                                              F.col("label").alias("component"),
-                                              F.col("size").cast("long"))
+        state = seen
+    roots = links.select(F.col("v").alias("vertex"), F.col("v").alias("root")).distinct()
+    return links.select(F.col("u").alias("vertex"), F.col("v").alias("root")).unionByName(roots)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(vertex, component, size): component is the smallest vertex id reachable."""
+    loops = edges.where("src = dst").select(F.col("src").alias("vertex"), F.col("src").alias("root"))
+    roots = component_roots(edges)
+    labels = roots.unionByName(loops.join(roots, "vertex", "left_anti").distinct())
+    sizes = labels.groupBy("root").agg(F.count("*").alias("size"))
+    return (labels.join(sizes, "root")
+            .select("vertex", F.col("root").alias("component"), F.col("size").cast("long")))
