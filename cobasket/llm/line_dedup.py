@@ -34,23 +34,23 @@ def _line_rows(min_chars: int):
                         rows.append(row)
                         positions.append(position)
                         hashes.append(xxhash.xxh3_128_digest(key))
-            owner = batch.select(["doc_id", "id_key", "text_key"]).take(pa.array(rows, pa.int64()))
+            owner = batch.select(["doc_id", "_id_key", "_text_key"]).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*owner.columns, pa.array(positions, pa.int32()), pa.array(hashes, pa.binary())],
-                ["doc_id", "id_key", "text_key", "position", "line"])
+                ["doc_id", "_id_key", "_text_key", "position", "line"])
     return explode
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, n_lines, n_dropped = [], [], []
-        for text, dropped in zip(batch.column("text").to_pylist(), batch.column("dropped").to_pylist()):
+        for text, dropped in zip(batch.column("text").to_pylist(), batch.column("_dropped").to_pylist()):
             lines = (text or "").split("\n")
             gone = set(dropped or ())
             texts.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text)
             n_lines.append(len(lines))
             n_dropped.append(len(gone))
-        kept = batch.drop_columns(["text", "dropped"])
+        kept = batch.drop_columns(["text", "_dropped"])
         yield pa.RecordBatch.from_arrays(
             [*kept.columns, pa.array(texts, pa.string()), pa.array(n_lines, pa.int64()),
              pa.array(n_dropped, pa.int64())], [*kept.schema.names, "text", "n_lines", "n_dropped"])
@@ -67,16 +67,16 @@ def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
     their lines.  A null or empty text is one empty line and comes back as it is.
     """
     docs = with_row_key(docs.drop("n_lines", "n_dropped"))
-    keys = docs.select("doc_id", "id_key", "text_key")
+    keys = docs.select("doc_id", "_id_key", "_text_key")
     lines = (docs.select(*keys.columns, "text").where("doc_id is not null")
              .mapInArrow(_line_rows(min_chars), schema_of(keys, "position int", "line binary")))
     common = (lines.groupBy("line").agg(F.countDistinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
               .where(F.col("n") >= min_documents).select("line", "keeper"))
     dropped = (lines.join(common, "line").where("doc_id != keeper")
-               .groupBy("id_key", "text_key").agg(F.collect_set("position").alias("dropped")))
-    whole = docs.join(dropped, ["id_key", "text_key"], "left").drop("id_key", "text_key")
+               .groupBy("_id_key", "_text_key").agg(F.collect_set("position").alias("_dropped")))
+    whole = docs.join(dropped, ["_id_key", "_text_key"], "left").drop("_id_key", "_text_key")
     return whole.mapInArrow(_without_lines, schema_of(
-        whole.drop("text", "dropped"), "text string", "n_lines long", "n_dropped long"))
+        whole.drop("text", "_dropped"), "text string", "n_lines long", "n_dropped long"))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,13 +212,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """
     keyed = with_row_key(docs)
     prints = reliable_checkpoint(
-        with_fingerprints(keyed.select("doc_id", "id_key", "text_key", "text"), shingle_words))
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "id_key")
+        with_fingerprints(keyed.select("doc_id", "_id_key", "_text_key", "text"), shingle_words))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_text_key", "_id_key")
     first = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
     kept = (with_groups(prints, max_bits).join(first, "fingerprint")
-            .groupBy("root").agg(F.min("first").alias("first")).select("first.id_key", "first.text_key"))
-    copies = Window.partitionBy("id_key", "text_key").orderBy("id_key")
-    return (keyed.join(kept, ["id_key", "text_key"]).withColumn("_copy", F.row_number().over(copies))
+            .groupBy("root").agg(F.min("first").alias("first")).select("first._id_key", "first._text_key"))
+    copies = Window.partitionBy("_id_key", "_text_key").orderBy("_id_key")
+    return (keyed.join(kept, ["_id_key", "_text_key"]).withColumn("_copy", F.row_number().over(copies))
             .where("_copy = 1").select(*docs.columns))
 
 

@@ -28,8 +28,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``id_key`` and ``text_key``, never null: rows agree in both if they are copies."""
-    return docs.withColumns({"id_key": F.xxhash64("doc_id"), "text_key": F.xxhash64("text")})
+    """``docs`` with ``_id_key`` and ``_text_key``, never null: rows agree in both if they are copies."""
+    return docs.withColumns({"_id_key": F.xxhash64("doc_id"), "_text_key": F.xxhash64("text")})
 
 
 def schema_of(df: DataFrame, *added: str) -> str:
