@@ -22,8 +22,8 @@ def _col(c) -> Column:
 
 def ceil_div(a, b) -> Column:
     """ceil(a / b) for non-negative integers a and positive b."""
-    a, b = _col(a).cast("long"), _col(b).cast("long")
-    return F.floor((a + b - 1) / b).cast("long")
+    b = _col(b).cast("long")
+    return F.call_function("div", _col(a).cast("long") + b - 1, b)
 
 
 def equal_threshold(s, n) -> Column:
@@ -39,7 +39,7 @@ def proportional_threshold(s, n_c, n_total) -> Column:
 def floor_threshold(s, n) -> Column:
     """Chunk threshold max(1, floor(s / n))."""
     return F.greatest(F.lit(1).cast("long"),
-                      F.floor(_col(s).cast("long") / _col(n).cast("long")).cast("long"))
+                      F.call_function("div", _col(s).cast("long"), _col(n).cast("long")))
 
 
 def relative_support(n_baskets, divisor: int, minimum: int) -> Column:

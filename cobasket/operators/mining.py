@@ -241,6 +241,10 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
         if n_level == 0:
             frequent.unpersist()
             break
+        if k == max_size and not materialize:  # no further level reads the occurrences
+            levels.append(frequent.select(*by, "items", F.lit(k).alias("size"),
+                                          F.col("support").cast("long")))
+            break
         nxt = semi_join_counted(cand, frequent, [*by, "items"], n_level)
         if materialize:
             nxt, stored = materialize(nxt, f"occ{k}"), None

@@ -34,10 +34,15 @@ def _with_jaccard(shared: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def jaccard_pairs(pairs: DataFrame, min_jaccard: float, min_size: int = 1) -> DataFrame:
-    """Exact Jaccard of every pair of items (each in >= ``min_size`` baskets) at or above the threshold."""
+    """Exact Jaccard of every pair of items (each in >= ``min_size`` baskets) at or above the threshold.
+
+    Two sets of at least n with Jaccard J share at least 2nJ / (1 + J), so
+    pairs with less in common are dropped as soon as they are counted.
+    """
+    least = max(1, math.ceil(2 * min_size * min_jaccard / (1 + min_jaccard) - 1e-9))
     sizes = item_sizes(pairs).where(F.col("n") >= min_size)
     kept = pairs.join(sizes.select("item"), "item", "left_semi")
-    co = level_wise(kept, 1, max_size=2).where(F.col("size") == 2)
+    co = level_wise(kept, least, max_size=2).where(F.col("size") == 2)
     shared = co.select(F.get("items", 0).alias("item_a"), F.get("items", 1).alias("item_b"),
                        F.col("support").alias("shared"))
     return (_with_jaccard(shared, sizes).where(F.col("jaccard") >= F.lit(min_jaccard))

@@ -79,9 +79,9 @@ def table_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
-def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current version of a versioned table, or None when it has none."""
-    versions = table_versions(spark, table)
+def read_latest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The current version of a versioned table (or the one ``before`` a version), or None."""
+    versions = [v for v in table_versions(spark, table) if before is None or v < before]
     if not versions:
         return None
     return spark.read.parquet(f"{table.rstrip('/')}/v={versions[-1]:08d}")

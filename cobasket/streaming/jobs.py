@@ -35,12 +35,13 @@ LATE_AFTER_MONTH_END = "30 days"
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table of ``data_dir`` read as a file stream, one file per micro-batch.
 
-    The folder is watched with a file-name filter, so files of the table
-    that land later are picked up by the next trigger.
+    The table may be one file or a folder of part files.  The path is a
+    pattern that only the table's own name fits, so files that land later are
+    picked up by the next trigger.
     """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/")))
+            .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]"))
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -284,7 +285,8 @@ def stream_business_reviewers(spark: SparkSession, data_dir: str,
             F.sum("rows").alias("_r"),
             F.sum(F.when(F.col("user_id").isNotNull(), F.col("new_user")).otherwise(0)).alias("_u"),
             F.max("last_ingested_at").alias("_l"))
-        current = read_latest(spark, table)
+        # a batch that is replayed must not build on what its first run wrote
+        current = read_latest(spark, table, before=batch_id + 1)
         if current is None:
             merged = delta.select("business_id", F.col("_r").alias("reviews"),
                                   F.col("_u").alias("reviewers"),
