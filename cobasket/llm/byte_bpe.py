@@ -26,7 +26,7 @@ from cobasket.llm import text as tx
 from cobasket.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 6 << 20
 NONE = np.iinfo(np.int32).max
 OTHER, LETTER, NUMBER, SPACE = range(4)
 #: The endings that stay with an apostrophe: 's 't 'm 'd 're 've 'll.
