@@ -20,7 +20,7 @@ from cobasket.operators.mining import counted_schema
 from cobasket.session import fresh_output_dir
 from cobasket.sources.sinks import committed, table_versions, write_next_version
 from cobasket.sources.tables import read_table
-from cobasket.streaming.jobs import run_batches, stream_table
+from cobasket.streaming.jobs import FILES_PER_BATCH, run_batches, stream_table
 
 
 def _pairs_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
@@ -40,7 +40,8 @@ def _result_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame
 
 
 def incremental_business_sets(spark: SparkSession, data_dir: str,
-                              state_dir: str | None = None) -> DataFrame:
+                              state_dir: str | None = None,
+                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Frequent sets (s = max(5, ceil(N / 200))) over all reviews received so far."""
     state = state_dir or fresh_output_dir(spark, "incremental_business_sets")
     pairs_root, result_table = f"{state}/baskets", f"{state}/result"
@@ -61,7 +62,7 @@ def incremental_business_sets(spark: SparkSession, data_dir: str,
                                       lambda n: relative_support_value(n, 200, 5))
         write_next_version(result.select("items", "size", "support"), result_table, batch_id + 1)
 
-    reviews = stream_table(spark, data_dir, "reviews").select("user_id", "business_id")
+    reviews = stream_table(spark, data_dir, "reviews", files_per_batch).select("user_id", "business_id")
     run_batches(reviews, handle, f"{state}/_checkpoint")
     versions = table_versions(spark, result_table)
     if not versions:

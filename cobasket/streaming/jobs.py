@@ -1,15 +1,14 @@
 """Structured Streaming versions of the extraction and the review counts.
 
-Every job reads a table as a file stream, keeps its progress and state in a
-checkpoint folder, and writes each micro-batch's output to its own folder
+Every job reads a table as a file stream, keeps its progress and state in its
+output folder, and writes what a micro-batch adds to a folder of its own
 (named by batch id, overwritten on replay).  A job stopped at any point and
-started again with the same checkpoint therefore neither loses nor repeats
-a row.  The functions run the stream to the end of the available input
+started again with the same folder therefore neither loses nor repeats a row.
+The functions run the stream to the end of the available input
 (``availableNow``) and return the output table.
 
-Event time is ``ingested_at`` (arrival).  Watermarks need a ``TIMESTAMP``
-column, so a copy of it is used for watermarks and timeouts only; lateness
-rules are evaluated on the original columns.
+Rows may arrive in any order.  Lateness is judged by ``ingested_at``, never by
+the batch a row happens to come in.
 """
 
 from __future__ import annotations
@@ -22,25 +21,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cobasket.operators.mining import level_wise
+from cobasket.plans.common import state_interactions
 from cobasket.plans.feed_jobs import state_pairs
 from cobasket.session import fresh_output_dir
 from cobasket.sources.pair_text import read_pair_text
 from cobasket.sources.review_feed import parsed_rows, quarantined_rows, with_parsed
-from cobasket.sources.sinks import write_pair_csv, write_quarantine
+from cobasket.sources.sinks import (path_exists, read_latest, write_next_version, write_pair_csv,
+                                    write_quarantine)
 from cobasket.sources.tables import read_table, table_path
 
 LATE_AFTER_MONTH_END = "30 days"
+# A month is published this long after its last row may arrive, to wait for
+# files that land out of order.  Rows that come later still correct it.
+ARRIVAL_DISORDER = "7 days"
+FILES_PER_BATCH = 1000
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table of ``data_dir`` read as a file stream, one file per micro-batch.
+def stream_table(spark: SparkSession, data_dir: str, name: str,
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A Parquet table of ``data_dir`` read as a file stream.
 
     The table may be one file or a folder of part files.  The path is a
     pattern that only the table's own name fits, so files that land later are
     picked up by the next trigger.
     """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]"))
 
 
@@ -56,8 +62,12 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:010d}"
 
 
-def _event(col: str = "ingested_at"):
-    return F.col(col).cast("timestamp")
+def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of all batch folders below ``root``, with their ``batch`` number."""
+    schema = f"{schema}, batch int"
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root)
 
 
 # Extraction -----------------------------------------------------------------
@@ -84,161 +94,141 @@ def stream_state_pairs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_review_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        state_horizon: str = "7 days") -> DataFrame:
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Drop re-delivered copies (same review_id and ingested_at), keeping edits.
 
-    Streaming deduplication keeps one state entry per (review_id, arrival
-    time) and drops it once the watermark is ``state_horizon`` past it.
+    The output is stored by month of arrival.  A micro-batch is compared with
+    the stored rows of its own months only, so the work does not grow with the
+    history, and a copy is recognised however late it comes.
     """
     out = out_dir or fresh_output_dir(spark, "stream_review_dedup")
-    reviews = stream_table(spark, data_dir, "reviews")
-    deduped = (reviews.withColumn("_event", _event())
-               .withWatermark("_event", state_horizon)
-               .dropDuplicates(["review_id", "_event"]).drop("_event"))
-    query = (deduped.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{out}/rows").option("checkpointLocation", f"{out}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(f"{out}/rows")
-
-
-# Month windows closed by arrival time ---------------------------------------
+    reviews = stream_table(spark, data_dir, "reviews", files_per_batch)
+    keys = ["review_id", "ingested_at"]
 
+    def stored() -> DataFrame:
+        types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in reviews.schema)
+        return _read_batches(spark, f"{out}/rows", f"{types}, arrival_month date")
 
-def counted_month_rows(reviews: DataFrame) -> DataFrame:
-    """Rows with a business that arrive before their month's end plus 30 days.
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(keys).withColumn("arrival_month", F.trunc("ingested_at", "month")).persist()
+        months = [r[0] for r in batch.select("arrival_month").distinct().collect()]
+        earlier = stored().where((F.col("batch") < batch_id) & F.col("arrival_month").isin(months))
+        (batch.join(earlier.select(*keys), keys, "left_anti").hint("rebalance", "arrival_month")
+         .write.mode("overwrite").partitionBy("arrival_month").parquet(_batch_dir(f"{out}/rows", batch_id)))
+        batch.unpersist()
 
-    Adds ``month`` (first day of the month of writing, UTC) and
-    ``_close`` (the arrival-time instant after which the month is final).
-    """
-    month = F.trunc(F.col("review_date"), "month")
-    close = (F.add_months(month, 1).cast("timestamp_ntz")
-             + F.expr(f"INTERVAL {LATE_AFTER_MONTH_END}"))
-    return (reviews.where(F.col("business_id").isNotNull())
-            .withColumn("month", month).withColumn("_close_ntz", close)
-            .where(F.col("ingested_at") < F.col("_close_ntz"))
-            .withColumn("_close", F.col("_close_ntz").cast("timestamp"))
-            .withColumn("_event", _event()))
+    run_batches(reviews, handle, f"{out}/_checkpoint")
+    return stored().select(*reviews.columns)
 
 
-def _window_rows(key_cols: list[str]):
-    """State per key: rows seen; emitted once when the month's close passes."""
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            rows, _ = state.get
-            state.remove()
-            yield pd.DataFrame([[*key, rows]], columns=[*key_cols, "rows"])
-            return
-        rows, close = state.get if state.exists else (0, None)
-        for pdf in batches:
-            rows += len(pdf)
-            if close is None and len(pdf):
-                close = int(pd.Timestamp(pdf["_close"].iloc[0]).value // 1_000_000)
-        state.update((rows, close))
-        state.setTimeoutTimestamp(close)
-        yield pd.DataFrame([], columns=[*key_cols, "rows"])
-    return step
+# Month windows closed by arrival time ---------------------------------------
 
 
-def _closed_windows(stream: DataFrame, key_cols: list[str], key_types: str) -> DataFrame:
-    return (stream.withWatermark("_event", "0 seconds")
-            .groupBy(*key_cols)
-            .applyInPandasWithState(_window_rows(key_cols), f"{key_types}, rows long",
-                                    "rows long, close long", "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+def _month_close():
+    """The instant from which on a row of ``month`` arrives too late to count."""
+    return F.add_months("month", 1).cast("timestamp_ntz") + F.expr(f"INTERVAL {LATE_AFTER_MONTH_END}")
 
 
-def _windows_open_at_end(spark: SparkSession, checkpoint: str, key_cols: list[str]) -> DataFrame | None:
-    """Window keys still held in the stream's state, read from its checkpoint.
+def counted_month_rows(reviews: DataFrame) -> DataFrame:
+    """Rows with a business that arrive before their month's end plus 30 days.
 
-    When the input is complete no row can still arrive for them, so they are
-    final although the arrival watermark never passed their close.
+    Adds ``month``, the first day of the month of writing (UTC).
+    """
+    return (reviews.where(F.col("business_id").isNotNull())
+            .withColumn("month", F.trunc("review_date", "month"))
+            .where(F.col("ingested_at") < _month_close()))
+
+
+def _publish_months(spark: SparkSession, reviews: DataFrame, out: str,
+                    counted: Callable[[DataFrame], DataFrame], held_schema: str,
+                    summary: Callable[[DataFrame], DataFrame], summary_schema: str,
+                    input_complete: bool) -> DataFrame:
+    """Hold the rows of every month and publish ``summary`` of a month once it is final.
+
+    ``counted`` picks the rows that a batch adds, with their ``month``; they
+    are stored by month below ``out``.  A month is final when the latest
+    arrival seen so far lies ``ARRIVAL_DISORDER`` past its close.  If a batch
+    brings rows of a month published before, the month is published again,
+    and readers take its newest version.  With ``input_complete`` (a finished
+    table replayed as a stream) the months that are still open count as final
+    in the returned table; they are not published.
     """
-    try:
-        state = spark.read.format("statestore").load(checkpoint)
-    except Exception:
-        return None
-    return state.select(*[F.col(f"key.{c}").alias(c) for c in key_cols],
-                        F.col("value.groupState.rows").alias("rows"))
+    held, clock, months = f"{out}/held", f"{out}/clock", f"{out}/months"
+    final_at = _month_close() + F.expr(f"INTERVAL {ARRIVAL_DISORDER}")
 
+    def held_rows() -> DataFrame:
+        return _read_batches(spark, held, f"{held_schema}, month date")
 
-def _end_dir(root: str) -> str:
-    # Rewritten by every run: windows closed by later arrivals move to batch folders.
-    return f"{root}/open_at_end"
+    def latest_arrival(last_batch: int | None = None):
+        seen = _read_batches(spark, clock, "arrived timestamp_ntz")
+        if last_batch is not None:
+            seen = seen.where(F.col("batch") <= last_batch)
+        # before the first row, no month is final
+        latest = seen.agg(F.max("arrived").cast("string")).first()[0] or "0001-01-01 00:00:00"
+        return F.lit(latest).cast("timestamp_ntz")
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        (counted(batch).hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
+         .parquet(_batch_dir(held, batch_id)))
+        (batch.agg(F.max("ingested_at").cast("timestamp_ntz").alias("arrived"))
+         .write.mode("overwrite").parquet(_batch_dir(clock, batch_id)))
+        batch.unpersist()
+        before, now = latest_arrival(batch_id - 1), latest_arrival(batch_id)
+        rows = held_rows().where(F.col("batch") <= batch_id)
+        touched = [r[0] for r in rows.where(F.col("batch") == batch_id).select("month").distinct().collect()]
+        due = rows.where((final_at <= now) & ((final_at > before) | F.col("month").isin(touched)))
+        if not due.isEmpty():
+            summary(due).write.mode("overwrite").parquet(_batch_dir(months, batch_id))
+
+    run_batches(reviews, handle, f"{out}/_checkpoint")
+    published = _read_batches(spark, months, summary_schema)
+    summary_columns = [c for c in published.columns if c != "batch"]
+    newest = published.groupBy("month").agg(F.max("batch").alias("batch"))
+    result = published.join(newest, ["month", "batch"], "left_semi").select(*summary_columns)
+    if input_complete:
+        result = result.unionByName(summary(held_rows().where(final_at > latest_arrival())))
+    return result
 
-def stream_monthly_business_counts(spark: SparkSession, data_dir: str,
-                                   out_dir: str | None = None,
-                                   input_complete: bool = True) -> DataFrame:
-    """Reviews and distinct reviewers per business and month, emitted once each month is final.
-
-    State is kept per (business, month, user), a key that a hot business
-    spreads over all tasks; the final rows of a month all time out in the
-    same micro-batch, where they are summed per (business, month).  With
-    ``input_complete`` (a finished table replayed as a stream) the months
-    still open when the input ends are final too and are emitted at the end.
-    """
-    out = out_dir or fresh_output_dir(spark, "stream_monthly_business_counts")
-    keys = ["business_id", "month", "user_id"]
-    rows = counted_month_rows(stream_table(spark, data_dir, "reviews"))
-    closed = _closed_windows(rows, keys, "business_id string, month date, user_id string")
 
-    def write_counts(batch: DataFrame, path: str) -> None:
-        counts = batch.groupBy("business_id", "month").agg(
-            F.sum("rows").alias("reviews"), F.count("user_id").alias("users"))
-        counts.write.mode("overwrite").parquet(path)
+def stream_monthly_business_counts(spark: SparkSession, data_dir: str,
+                                   out_dir: str | None = None, input_complete: bool = True,
+                                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Reviews and distinct reviewers per business and month, published once a month is final."""
+    def counts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("business_id", "month").agg(
+            F.count("*").alias("reviews"), F.countDistinct("user_id").alias("users"))
 
-    run_batches(closed, lambda batch, batch_id: write_counts(batch, _batch_dir(f"{out}/counts", batch_id)),
-                f"{out}/_checkpoint")
-    still_open = _windows_open_at_end(spark, f"{out}/_checkpoint", keys) if input_complete else None
-    if still_open is not None:
-        write_counts(still_open, _end_dir(f"{out}/counts"))
-    return _read_batches(spark, f"{out}/counts",
-                         "business_id string, month date, reviews bigint, users bigint")
+    return _publish_months(
+        spark, stream_table(spark, data_dir, "reviews", files_per_batch),
+        out_dir or fresh_output_dir(spark, "stream_monthly_business_counts"),
+        lambda batch: counted_month_rows(batch).select("business_id", "user_id", "month"),
+        "business_id string, user_id string",
+        counts, "business_id string, month date, reviews bigint, users bigint", input_complete)
 
 
 def stream_monthly_frequent_pairs(spark: SparkSession, data_dir: str,
                                   out_dir: str | None = None, min_support: int = 5,
-                                  input_complete: bool = True) -> DataFrame:
-    """Nevada business pairs in at least 5 users' baskets of one month, per final month.
-
-    Distinct (month, user, business) interactions are held as state until
-    the month closes; the closed months of a micro-batch are then mined for
-    frequent pairs with the batch miner, grouped by month.  With
-    ``input_complete`` the months still open when the input ends are mined
-    at the end.
-    """
-    out = out_dir or fresh_output_dir(spark, "stream_monthly_frequent_pairs")
-    nv = (read_table(spark, data_dir, "businesses", ["business_id", "state"])
-          .where(F.col("state") == "NV").select("business_id").distinct())
-    rows = counted_month_rows(stream_table(spark, data_dir, "reviews")
-                              .where(F.col("user_id").isNotNull()))
-    rows = rows.join(nv, "business_id", "left_semi")
-    keys = ["month", "user_id", "business_id"]
-    closed = _closed_windows(rows, keys, "month date, user_id string, business_id string")
-
-    def write_pairs(batch: DataFrame, path: str) -> None:
-        pairs = batch.select("month", F.col("user_id").alias("basket_id"),
-                             F.col("business_id").alias("item"))
-        mined = level_wise(pairs, min_support, by=["month"], max_size=2).where(F.col("size") == 2)
-        (mined.select("month", F.get("items", 0).alias("business_a"),
-                      F.get("items", 1).alias("business_b"), "support")
-         .write.mode("overwrite").parquet(path))
-
-    run_batches(closed, lambda batch, batch_id: write_pairs(batch, _batch_dir(f"{out}/pairs", batch_id)),
-                f"{out}/_checkpoint")
-    still_open = _windows_open_at_end(spark, f"{out}/_checkpoint", keys) if input_complete else None
-    if still_open is not None:
-        write_pairs(still_open, _end_dir(f"{out}/pairs"))
-    return _read_batches(spark, f"{out}/pairs",
-                         "month date, business_a string, business_b string, support bigint")
+                                  input_complete: bool = True,
+                                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Nevada business pairs in at least 5 users' baskets of one month, per final month."""
+    businesses = read_table(spark, data_dir, "businesses", ["business_id", "state"])
 
+    def interactions(batch: DataFrame) -> DataFrame:
+        return (state_interactions(counted_month_rows(batch), businesses, extra=["month"])
+                .select(F.col("user_id").alias("basket_id"), F.col("business_id").alias("item"), "month")
+                .distinct())
 
-def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.option("recursiveFileLookup", "true").schema(schema).parquet(root)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    def pairs(rows: DataFrame) -> DataFrame:
+        mined = level_wise(rows.drop("batch"), min_support, by=["month"], max_size=2).where(F.col("size") == 2)
+        return mined.select("month", F.get("items", F.lit(0)).alias("business_a"),
+                            F.get("items", F.lit(1)).alias("business_b"), "support")
+
+    return _publish_months(
+        spark, stream_table(spark, data_dir, "reviews", files_per_batch),
+        out_dir or fresh_output_dir(spark, "stream_monthly_frequent_pairs"),
+        interactions, "basket_id string, item string",
+        pairs, "month date, business_a string, business_b string, support bigint", input_complete)
 
 
 # Running totals updated in place --------------------------------------------
@@ -259,8 +249,8 @@ def _reviewer_deltas():
     return step
 
 
-def stream_business_reviewers(spark: SparkSession, data_dir: str,
-                              out_dir: str | None = None) -> DataFrame:
+def stream_business_reviewers(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running reviews, distinct reviewers and last arrival per business.
 
     State is one flag per (business, user) seen so far, so a hot business's
@@ -268,11 +258,9 @@ def stream_business_reviewers(spark: SparkSession, data_dir: str,
     into a new version of the result table (versions are complete tables,
     replaced atomically), so the table is current after every batch.
     """
-    from cobasket.sources.sinks import read_latest, write_next_version
-
     out = out_dir or fresh_output_dir(spark, "stream_business_reviewers")
     table = f"{out}/table"
-    reviews = (stream_table(spark, data_dir, "reviews")
+    reviews = (stream_table(spark, data_dir, "reviews", files_per_batch)
                .where(F.col("business_id").isNotNull())
                .select("business_id", "user_id", "ingested_at"))
     deltas = reviews.groupBy("business_id", "user_id").applyInPandasWithState(
