@@ -1,6 +1,6 @@
-"""Connected components of an edge table by alternating star contraction.
+"""Connected components and dense cores of an edge table.
 
-The edges are rewritten until every vertex points straight at the smallest
+Components are found by alternating star contraction.  The edges are rewritten until every vertex points straight at the smallest
 vertex of its component.  A large-star step hangs the larger neighbours of a
 vertex under the smallest one, a small-star step does the same for the smaller
 neighbours; the length of a chain shrinks by a constant factor per pair of
@@ -59,3 +59,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     sizes = labels.groupBy("root").agg(F.count("*").alias("size"))
     return (labels.join(sizes, "root")
             .select("vertex", F.col("root").alias("component"), F.col("size").cast("long")))
+
+
+def dense_core(pairs: DataFrame, left: str, right: str, min_degree: int) -> DataFrame:
+    """The largest subset of distinct ``pairs`` in which every value keeps ``min_degree`` partners.
+
+    Values with too few partners are dropped until none is left; what remains
+    does not depend on the order.  Adds ``<left>_degree`` and ``<right>_degree``.
+    """
+    def degrees(df: DataFrame, key: str) -> DataFrame:
+        return df.groupBy(key).agg(F.count("*").alias(f"{key}_degree"))
+
+    core = reliable_checkpoint(pairs.select(left, right))
+    before, size = None, core.count()
+    while size != before:
+        for key in (left, right):
+            kept = degrees(core, key).where(F.col(f"{key}_degree") >= min_degree)
+            core = core.join(kept, key, "left_semi")
+        core = reliable_checkpoint(core)
+        before, size = size, core.count()
+    return core.join(degrees(core, left), left).join(degrees(core, right), right)

@@ -160,18 +160,13 @@ def semi_join_counted(big: DataFrame, small: DataFrame, keys: Sequence[str],
     return big.join(side, list(keys), "left_semi")
 
 
-def _supports(occ: DataFrame, by: Sequence[str]) -> DataFrame:
-    return (occ.groupBy(*by, "items").agg(F.count("*").alias("support"))
-            .select(*by, "items", F.size("items").cast("int").alias("size"),
-                    F.col("support").cast("long")))
-
-
 def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] = (),
                max_size: int | None = None, split_width: int = DEFAULT_SPLIT_WIDTH,
                checkpoint_interval: int = DEFAULT_CHECKPOINT_INTERVAL,
                materialize: Materialize | None = None,
                resume_kept: DataFrame | None = None,
-               resume_levels: Sequence[DataFrame] = ()) -> DataFrame:
+               resume_levels: Sequence[DataFrame] = (),
+               resume_sets: Sequence[DataFrame] = ()) -> DataFrame:
     """Every set contained in at least the threshold of its group's baskets.
 
     ``pairs``: by..., basket_id, item.  Returns by..., items, size, support.
@@ -186,11 +181,11 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
     of recomputation).  The small table of each level's frequent sets is
     cached by the same job and backs the returned DataFrame.
 
-    ``materialize(df, name)``, when given, stores ``kept`` and every
-    ``occ<k>`` durably instead (a restartable job writes tables), and a run
-    resumes by passing them back: the level-1 ``kept`` pairs as
-    ``resume_kept`` and the finished occurrence tables of levels 2, 3, ...
-    as ``resume_levels``.
+    ``materialize(df, name)``, when given, stores each level durably instead
+    (a restartable job writes tables): first its counted sets ``sets<k>``, then
+    its occurrences, ``kept`` for level 1 and ``occ<k>`` from level 2.  A run
+    resumes, without counting a finished level again, by passing them back as
+    ``resume_sets``, ``resume_kept`` and ``resume_levels``.
     """
     by = list(by)
     if resume_kept is None:
@@ -203,16 +198,17 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
         n_frequent = frequent.count()
         kept = semi_join_counted(pairs, frequent, [*by, "item"], n_frequent)
         may_be_wide = n_frequent > split_width
+        levels = [frequent.select(*by, F.array("item").alias("items"), F.lit(1).alias("size"),
+                                  F.col("support").cast("long"))]
         if materialize:
+            levels = [materialize(levels[0], "sets1")]
             kept = materialize(kept, "kept")
         elif may_be_wide:
             kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-        levels = [frequent.select(*by, F.array("item").alias("items"), F.lit(1).alias("size"),
-                                  F.col("support").cast("long"))]
     else:
         kept = resume_kept
-        levels = [_supports(kept.select(*by, "basket_id", F.array("item").alias("items")), by)]
-        n_frequent = kept.select(*by, "item").distinct().count()
+        levels = list(resume_sets)
+        n_frequent = levels[0].count()
         may_be_wide = n_frequent > split_width
     if n_frequent == 0:
         if resume_kept is None:
@@ -222,12 +218,9 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
     # scan for wide baskets is needed only when that number is large.
     init = Occurrences(kept, by, split_width, may_be_wide)
     occ, owned = init.occ, None
-    for finished in resume_levels:
-        levels.append(_supports(finished, by))
-        occ = finished
+    if resume_levels:
+        occ = resume_levels[-1]
     k = 1 + len(resume_levels)
-    if resume_levels and resume_levels[-1].isEmpty():
-        return _finish(levels[:-1], by)
     while max_size is None or k < max_size:
         k += 1
         wide_items = init.wide_items
@@ -241,9 +234,9 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
         if n_level == 0:
             frequent.unpersist()
             break
-        if k == max_size and not materialize:  # no further level reads the occurrences
-            levels.append(frequent.select(*by, "items", F.lit(k).alias("size"),
-                                          F.col("support").cast("long")))
+        counted = frequent.select(*by, "items", F.lit(k).alias("size"), F.col("support").cast("long"))
+        levels.append(materialize(counted, f"sets{k}") if materialize else counted)
+        if k == max_size:  # no further level reads the occurrences
             break
         nxt = semi_join_counted(cand, frequent, [*by, "items"], n_level)
         if materialize:
@@ -257,8 +250,6 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
             owned.unpersist()
         owned = stored
         occ = nxt
-        levels.append(frequent.select(*by, "items", F.lit(k).alias("size"),
-                                      F.col("support").cast("long")))
     if owned is not None:
         owned.unpersist()
     if resume_kept is None:

@@ -68,6 +68,16 @@ def association_rules(frequent: DataFrame, n_baskets: int, min_confidence: float
                     (F.col("confidence") * F.lit(float(n_baskets)) / F.col("_sy")).alias("lift")))
 
 
+def single_item_rules(frequent: DataFrame, min_confidence: float = 0.5) -> DataFrame:
+    """(antecedent, consequent, confidence) of the rules that predict one item."""
+    known = frequent.select("items", "support")
+    return (_drop_one(frequent).join(known, "items")
+            .select(F.col("items").alias("antecedent"),
+                    F.get(F.array_except("super_items", "items"), F.lit(0)).alias("consequent"),
+                    (F.col("super_support").cast("double") / F.col("support")).alias("confidence"))
+            .where(F.col("confidence") >= min_confidence))
+
+
 def pair_lift(pairs_table: DataFrame, singles: DataFrame, n_baskets: int) -> DataFrame:
     """Directed confidences and lift of frequent pairs (item_a < item_b).
 

@@ -92,3 +92,6 @@ SELECT business_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT user_i
 FROM reviews
 WHERE business_id IS NOT NULL AND business_id NOT IN (SELECT business_id FROM businesses WHERE business_id IS NOT NULL)
 GROUP BY business_id"""
+
+EXPORT_PAIR_FILES_SQL = f"""
+SELECT user_id || ',' || business_id || chr(13) || chr(10) AS line FROM ({EXTRACT_STATE_PAIRS_SQL})"""

@@ -23,6 +23,7 @@ from cobasket.operators.baskets import (build_baskets, count_baskets_value,
 from cobasket.operators.mining import counted_schema, level_wise
 from cobasket.operators.son import son_candidates
 from cobasket.operators.support import itemset_support
+from cobasket.plans.common import load_nv_interactions
 from cobasket.plans.reviews import nv_pairs
 from cobasket.session import fresh_output_dir, output_root
 from cobasket.sources.pair_text import read_pair_lines as parse_pair_table
@@ -154,8 +155,9 @@ def resumable_level_wise(pairs: DataFrame, s: int, state_dir: str) -> DataFrame:
     while kept is not None and committed(spark, f"{state_dir}/occ{k}"):
         finished.append(spark.read.parquet(f"{state_dir}/occ{k}"))
         k += 1
+    sets = [] if kept is None else [spark.read.parquet(f"{state_dir}/sets{i}") for i in range(1, k)]
     mined = level_wise(pairs, s, materialize=materialize, resume_kept=kept,
-                       resume_levels=finished)
+                       resume_levels=finished, resume_sets=sets)
     mined.write.mode("overwrite").parquet(result)
     return spark.read.parquet(result)
 
@@ -171,3 +173,14 @@ def mine_business_sets_resumable(spark: SparkSession, data_dir: str,
     if n == 0:
         return spark.createDataFrame([], counted_schema())
     return resumable_level_wise(pairs, relative_support_value(n, 200, 5), state_dir)
+
+
+def pair_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs that only the pairs text or only the reviews table holds, and how often."""
+    in_file = parse_pair_table(spark, data_dir).select("user_id", "business_id", F.lit("file").alias("found_in"))
+    in_table = load_nv_interactions(spark, data_dir).select(
+        "user_id", "business_id", F.lit("reviews").alias("found_in"))
+    return (in_file.unionByName(in_table).groupBy("user_id", "business_id")
+            .agg(F.min("found_in").alias("found_in"), F.max("found_in").alias("_other"),
+                 F.count("*").alias("copies"))
+            .where(F.col("found_in") == F.col("_other")).drop("_other"))

@@ -38,3 +38,13 @@ sets AS (SELECT DISTINCT list_sort(list(business_id)) AS items FROM ub GROUP BY
 baskets AS (SELECT basket_id, list(item) AS b FROM nv_pairs GROUP BY basket_id)
 SELECT items, CAST(len(items) AS INTEGER) AS size, CAST(count(*) AS BIGINT) AS support
 FROM sets JOIN baskets ON list_has_all(b, items) GROUP BY items"""
+
+PAIR_FILE_RECONCILIATION_SQL = f"""
+WITH {PAIR_ROWS},
+t AS (SELECT user_id, business_id FROM reviews
+      WHERE user_id IS NOT NULL AND business_id IN (SELECT business_id FROM businesses WHERE state = 'NV'))
+SELECT user_id, business_id, 'file' AS found_in, count(*) AS copies FROM rows r
+WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = r.user_id AND t.business_id = r.business_id) GROUP BY 1, 2
+UNION ALL
+SELECT user_id, business_id, 'reviews', count(*) FROM t
+WHERE NOT EXISTS (SELECT 1 FROM rows r WHERE t.user_id = r.user_id AND t.business_id = r.business_id) GROUP BY 1, 2"""

@@ -36,11 +36,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their files (reports, CSV folders, tables)."""
+    """Folder under which jobs write their files (reports, CSV folders, tables).
+
+    It is the same in every session that names the same shared folder, so that
+    a new session finds the state of a job that was stopped.
+    """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_root(spark).rstrip("/") + "/cobasket-output"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return shared.rstrip("/") + "/cobasket-output"
 
 
 def fresh_output_dir(spark: SparkSession, name: str) -> str:

@@ -30,14 +30,14 @@ def checked_value(df: DataFrame, c: str):
 
 
 def write_pair_csv(df: DataFrame, path: str, mode: str = "overwrite",
-                   partition_by: Sequence[str] = ()) -> str:
+                   partition_by: Sequence[str] = (), line_end: str = "\n") -> str:
     """Headed, unquoted CSV folder; values are written exactly (no trimming)."""
     value_cols = [c for c in df.columns if c not in partition_by]
     checked = df.select(*[checked_value(df, c) for c in value_cols], *partition_by)
     writer = (checked.write.mode(mode).option("header", True)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
-              .option("emptyValue", "").option("quoteAll", False))
+              .option("emptyValue", "").option("quoteAll", False).option("lineSep", line_end))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
