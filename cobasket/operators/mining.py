@@ -48,9 +48,6 @@ from cobasket.session import checkpoint_root
 
 DEFAULT_SPLIT_WIDTH = 1024
 DEFAULT_CHECKPOINT_INTERVAL = 4
-# A level table with at most this many rows is broadcast to the semi-joins;
-# its row count is always known first (sets of a few ids: tens of MB at most).
-MAX_BROADCAST_ROWS = 200_000
 
 Threshold = int | DataFrame | Callable[[int], int]
 Materialize = Callable[[DataFrame, str], DataFrame]
@@ -150,14 +147,18 @@ def extend_occurrences(occ: DataFrame, wide_items: DataFrame | None,
     return narrow.unionByName(wide)
 
 
-def semi_join_counted(big: DataFrame, small: DataFrame, keys: Sequence[str],
-                      small_rows: int) -> DataFrame:
-    """``big`` rows whose keys are in ``small``; ``small`` is broadcast when its
-    counted size is under the bound, so ``big`` is not shuffled at all."""
-    side = small.select(*keys)
-    if small_rows <= MAX_BROADCAST_ROWS:
-        side = F.broadcast(side)
-    return big.join(side, list(keys), "left_semi")
+def semi_join_stored(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``big`` rows whose keys are in ``small``, a cached table that has been filled.
+
+    Spark knows the bytes of such a table and broadcasts it below
+    ``spark.sql.autoBroadcastJoinThreshold``; ``big`` is then not shuffled.
+    """
+    return big.join(small.select(*keys), list(keys), "left_semi")
+
+
+def extensible(occ: DataFrame) -> DataFrame:
+    """Occurrences that a larger item of their basket may follow."""
+    return occ.where(F.col("tail").isNull() | (F.size("tail") > 0))
 
 
 def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] = (),
@@ -178,8 +179,9 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
     thresholds, and stores the surviving occurrences (persisted, and written
     as a reliable checkpoint every ``checkpoint_interval`` levels so the
     lineage stays short and a lost executor costs at most that many levels
-    of recomputation).  The small table of each level's frequent sets is
-    cached by the same job and backs the returned DataFrame.
+    of recomputation).  The small tables of each level's frequent sets are
+    cached until the end, when their union is checkpointed and returned; no
+    cached table outlives the call.
 
     ``materialize(df, name)``, when given, stores each level durably instead
     (a restartable job writes tables): first its counted sets ``sets<k>``, then
@@ -196,7 +198,8 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
         counts = pairs.groupBy(*by, "item").agg(F.count("*").alias("support"))
         frequent = apply_threshold(counts, min_support, by).persist()
         n_frequent = frequent.count()
-        kept = semi_join_counted(pairs, frequent, [*by, "item"], n_frequent)
+        cached = [pairs, frequent]
+        kept = semi_join_stored(pairs, frequent, [*by, "item"])
         may_be_wide = n_frequent > split_width
         levels = [frequent.select(*by, F.array("item").alias("items"), F.lit(1).alias("size"),
                                   F.col("support").cast("long"))]
@@ -205,19 +208,19 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
             kept = materialize(kept, "kept")
         elif may_be_wide:
             kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(kept)
     else:
+        cached = []
         kept = resume_kept
         levels = list(resume_sets)
         n_frequent = levels[0].count()
         may_be_wide = n_frequent > split_width
     if n_frequent == 0:
-        if resume_kept is None:
-            pairs.unpersist()
-        return _finish(levels, by)
+        return _release(_finish(levels, by), cached, materialize)
     # A basket holds at most as many frequent items as there are, so the
     # scan for wide baskets is needed only when that number is large.
     init = Occurrences(kept, by, split_width, may_be_wide)
-    occ, owned = init.occ, None
+    occ, owned = extensible(init.occ), None
     if resume_levels:
         occ = resume_levels[-1]
     k = 1 + len(resume_levels)
@@ -230,15 +233,14 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
         cand = extend_occurrences(occ, wide_items, by)
         counts = cand.groupBy(*by, "items").agg(F.count("*").alias("support"))
         frequent = apply_threshold(counts, min_support, by).persist()
-        n_level = frequent.count()
-        if n_level == 0:
-            frequent.unpersist()
+        cached.append(frequent)
+        if frequent.count() == 0:
             break
         counted = frequent.select(*by, "items", F.lit(k).alias("size"), F.col("support").cast("long"))
         levels.append(materialize(counted, f"sets{k}") if materialize else counted)
         if k == max_size:  # no further level reads the occurrences
             break
-        nxt = semi_join_counted(cand, frequent, [*by, "items"], n_level)
+        nxt = semi_join_stored(extensible(cand), frequent, [*by, "items"])
         if materialize:
             nxt, stored = materialize(nxt, f"occ{k}"), None
         elif checkpoint_interval and k % checkpoint_interval == 0:
@@ -251,12 +253,17 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
         owned = stored
         occ = nxt
     if owned is not None:
-        owned.unpersist()
-    if resume_kept is None:
-        if not materialize and may_be_wide:
-            kept.unpersist()
-        pairs.unpersist()
-    return _finish(levels, by)
+        cached.append(owned)
+    return _release(_finish(levels, by), cached, materialize)
+
+
+def _release(result: DataFrame, cached: Sequence[DataFrame], materialize: Materialize | None) -> DataFrame:
+    """``result`` in durable storage, where ``materialize`` has put it already, and nothing cached."""
+    if not materialize:
+        result = reliable_checkpoint(result)
+    for table in cached:
+        table.unpersist()
+    return result
 
 
 def _finish(levels: list[DataFrame], by: Sequence[str]) -> DataFrame:

@@ -67,14 +67,11 @@ def lsh_parameters(threshold: float, recall: float, confidence: float,
 
 def minhash_candidates(pairs: DataFrame, bands: int, rows: int, seed: int = 17) -> DataFrame:
     """Item pairs (item_a < item_b) whose MinHash signatures agree on a whole band."""
-    h = bands * rows
-    hashed = (pairs.select("basket_id", "item").distinct()
-              .select("item", F.explode(F.sequence(F.lit(0), F.lit(h - 1))).alias("_h"), "basket_id")
-              .select("item", "_h", F.xxhash64(F.lit(seed), "_h", "basket_id").alias("_v")))
-    signature = hashed.groupBy("item", "_h").agg(F.min("_v").alias("_m"))
-    banded = (signature.withColumn("_band", (F.col("_h") / rows).cast("int"))
-              .groupBy("item", "_band")
-              .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("_h", "_m")))).alias("_key")))
+    minima = [F.min(F.xxhash64(F.lit(seed), F.lit(i), "basket_id")).alias(f"_m{i}") for i in range(bands * rows)]
+    signature = pairs.groupBy("item").agg(*minima)
+    keys = F.array(*[F.xxhash64(*[f"_m{i}" for i in range(band * rows, (band + 1) * rows)])
+                     for band in range(bands)])
+    banded = signature.select("item", F.posexplode(keys).alias("_band", "_key"))
     a = banded.select(F.col("item").alias("item_a"), "_band", "_key")
     b = banded.select(F.col("item").alias("item_b"), "_band", "_key")
     return (a.join(b, ["_band", "_key"]).where(F.col("item_a") < F.col("item_b"))

@@ -1,7 +1,6 @@
 """Bounded-memory estimates for counts that would otherwise need a full shuffle.
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``), with exact
-  counts for small groups;
+* distinct counts: theta sketches;
 * heavy hitters: mergeable Misra-Gries summaries, one per partition, summed;
 * quantiles: Greenwald-Khanna (``percentile_approx``);
 * pair counts: a count-min sketch built with DataFrame aggregation.
@@ -16,22 +15,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.operators.mining import reliable_checkpoint
 
-def approx_distinct(df: DataFrame, key: str, value: str, rsd: float = 0.01,
-                    exact_below: int = 200) -> DataFrame:
-    """(key, estimate) of distinct non-null ``value`` per ``key``.
 
-    Groups whose sketch estimate is under ``exact_below`` are recounted
-    exactly, restricted by a semi-join to those groups only, so small counts
-    carry no sketch error.
+def approx_distinct(df: DataFrame, key: str, value: str, log_size: int = 14) -> DataFrame:
+    """(key, estimate) of distinct non-null ``value`` per ``key``, in one aggregation.
+
+    A theta sketch keeps the ``2^log_size`` smallest hashes of a group.  It
+    holds, and shuffles, no more than the group has values; up to that many the
+    count is exact, beyond it the standard error is ``2^(-log_size / 2)``.
     """
-    est = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(key)
-    exact = (df.join(small, key, "left_semi").where(F.col(value).isNotNull())
-             .select(key, value).distinct().groupBy(key).agg(F.count("*").alias("_exact")))
-    return (est.join(exact, key, "left")
-            .select(key, F.when(F.col("_est") < exact_below, F.coalesce("_exact", F.lit(0)))
-                    .otherwise(F.col("_est")).cast("long").alias("estimate")))
+    sketch = F.theta_sketch_agg(value, log_size)
+    return df.groupBy(key).agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("long").alias("estimate"))
 
 
 def _misra_gries(k: int):
@@ -64,11 +59,10 @@ def heavy_hitters(df: DataFrame, key: str, fraction: float, error: float) -> Dat
     k = math.ceil(1.0 / error)
     summaries = (df.select(F.col(key).cast("string").alias("key"))
                  .mapInPandas(_misra_gries(k), "key string, count long, rows long"))
-    total = df.where(F.col(key).isNotNull()).count()
-    cut = (fraction - error) * total
-    return (summaries.where(F.col("key").isNotNull()).groupBy("key")
-            .agg(F.sum("count").alias("estimate"))
-            .where(F.col("estimate") >= F.lit(cut))
+    merged = reliable_checkpoint(summaries.groupBy("key").agg(
+        F.sum("count").alias("estimate"), F.sum("rows").alias("rows")))
+    total = merged.agg(F.sum("rows")).first()[0] or 0
+    return (merged.where(F.col("key").isNotNull() & (F.col("estimate") >= F.lit((fraction - error) * total)))
             .select(F.col("key").alias(key), F.col("estimate").cast("long")))
 
 

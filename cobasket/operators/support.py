@@ -1,6 +1,6 @@
 """Support counting of given itemsets: the containment join.
 
-The reference approach tests every candidate against every basket.  Here a
+Testing every wanted set against every basket would take a cross join.  A
 basket's occurrences are built by prefix extension, restricted at level
 ``k`` to the length-k prefixes of the wanted sets, so every step is an
 equi-join and only prefixes that occur in some basket are generated.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cobasket.operators.baskets import distinct_pairs
 from cobasket.operators.mining import (DEFAULT_SPLIT_WIDTH, Occurrences,
                                        extend_occurrences, reliable_checkpoint,
-                                       semi_join_counted)
+                                       semi_join_stored)
 
 
 def containment_join(pairs: DataFrame, itemsets: DataFrame, *, by: Sequence[str] = (),
@@ -27,8 +27,8 @@ def containment_join(pairs: DataFrame, itemsets: DataFrame, *, by: Sequence[str]
     ``itemsets`` has column ``items`` (canonical arrays) and the ``by`` columns.
     Level ``k`` keeps only the occurrences that are a length-k prefix of some
     wanted set, so the work is bounded by the prefixes that really occur.
-    The prefix tables are counted first and broadcast when small, so the
-    occurrences are never shuffled to meet them.
+    The prefix tables are cached and filled first, so Spark knows their bytes
+    and broadcasts the small ones instead of shuffling the occurrences.
     """
     by = list(by)
     keys = [*by, "items"]
@@ -42,12 +42,13 @@ def containment_join(pairs: DataFrame, itemsets: DataFrame, *, by: Sequence[str]
     pairs = distinct_pairs(pairs, by)
     all_items = wanted.select(*by, F.explode("items").alias("item")).distinct().persist()
     n_items = all_items.count()
-    kept = semi_join_counted(pairs, all_items, [*by, "item"], n_items).persist(
+    kept = semi_join_stored(pairs, all_items, [*by, "item"]).persist(
         StorageLevel.MEMORY_AND_DISK)
 
     def restricted(df: DataFrame, table: DataFrame) -> DataFrame:
         table = table.persist()
-        return semi_join_counted(df, table, keys, table.count()), table
+        table.count()
+        return semi_join_stored(df, table, keys), table
 
     def prefixes(k: int) -> DataFrame:
         return (wanted.where(F.col("_k") >= k)

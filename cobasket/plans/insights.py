@@ -7,8 +7,6 @@ baskets directly.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from cobasket.operators.baskets import basket_sizes, count_baskets_value
 from cobasket.operators.graph import connected_components
 from cobasket.operators.mining import (DEFAULT_SPLIT_WIDTH, Occurrences, counted_schema,
                                        extend_occurrences, level_wise)
+from cobasket.operators.sampling import sampled_itemsets
 from cobasket.operators.similarity import approx_jaccard_pairs, jaccard_pairs
 from cobasket.operators.support import containment_join
 from cobasket.plans.common import load_nv_interactions, user_business_pairs
@@ -124,10 +123,10 @@ def pair_support_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_business_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct reviewers per business: HLL++, exact for small counts."""
+    """Estimated distinct reviewers per business, exact for up to 16,384 of them."""
     reviews = (read_table(spark, data_dir, "reviews", ["business_id", "user_id"])
                .where(F.col("business_id").isNotNull()))
-    est = sketches.approx_distinct(reviews, "business_id", "user_id", rsd=0.01, exact_below=200)
+    est = sketches.approx_distinct(reviews, "business_id", "user_id")
     return est.select("business_id", F.col("estimate").alias("reviewers"))
 
 
@@ -138,7 +137,7 @@ def approx_reviewers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     states = (read_table(spark, data_dir, "businesses", ["business_id", "state"])
               .where(F.col("state").isNotNull()).distinct())
     joined = reviews.join(states, "business_id")
-    est = sketches.approx_distinct(joined, "state", "user_id", rsd=0.005, exact_below=200)
+    est = sketches.approx_distinct(joined, "state", "user_id")
     return est.select("state", F.col("estimate").alias("reviewers"))
 
 
@@ -190,26 +189,10 @@ def _basket_pairs(pairs: DataFrame) -> DataFrame:
     return two.select(F.get("items", 0).alias("a"), F.get("items", 1).alias("b"))
 
 
-def approx_business_sets(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
-    """Frequent sets estimated from a Bernoulli sample of the baskets.
-
-    The sampling rate f is the smallest for which a Chernoff bound gives,
-    with probability >= 0.99 over a union bound on up to 10^6 sets, every
-    sample support within 10% of f times the true support for sets at 0.8 s
-    or more.  Sets are mined in the sample at 0.9 f s and reported with
-    support / f; when f reaches 1 the job is exact.
-    """
+def approx_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent sets estimated from a sample of the baskets, supports within 10%."""
     pairs = nv_pairs(spark, data_dir)
     n = count_baskets_value(pairs)
     if n == 0:
         return spark.createDataFrame([], counted_schema())
-    s = relative_support_value(n, 200, 5)
-    eps, delta, m = 0.1, 0.01, 1_000_000
-    f = min(1.0, 3.0 * math.log(2.0 * m / delta) / (eps * eps * 0.8 * s))
-    if f >= 1.0:
-        return level_wise(pairs, s)
-    users = pairs.select("basket_id").distinct().where(
-        F.pmod(F.xxhash64(F.lit(seed), "basket_id"), F.lit(1_000_000)) < F.lit(int(f * 1_000_000)))
-    sample = pairs.join(users, "basket_id", "left_semi")
-    mined = level_wise(sample, max(1, math.ceil(0.9 * f * s)))
-    return mined.select("items", "size", F.round(F.col("support") / F.lit(f)).cast("long").alias("support"))
+    return sampled_itemsets(pairs, relative_support_value(n, 200, 5))

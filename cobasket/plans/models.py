@@ -8,6 +8,8 @@ rerun gives the same split.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,17 +42,16 @@ def als_business_recommendations(spark: SparkSession, data_dir: str, k: int = 10
     model = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="u", itemCol="b",
                 ratingCol="rating", coldStartStrategy="drop", seed=seed).fit(train)
     seen = train.select("u", "b")
-    # A user's top k unseen businesses lie within its top k + (businesses seen).
-    # Most users take a short list; users past ``light_seen`` are scored on
-    # their own with a list long enough for the heaviest of them.
-    light_seen = 50
-    heavy = (seen.groupBy("u").agg(F.count("*").alias("n_seen"))
-             .where(F.col("n_seen") > light_seen).cache())
-    candidates = model.recommendForAllUsers(k + light_seen).join(heavy.select("u"), "u", "left_anti")
-    max_seen = heavy.agg(F.max("n_seen")).first()[0]
-    if max_seen is not None:
-        candidates = candidates.unionByName(
-            model.recommendForUserSubset(heavy.select("u"), k + max_seen))
+    # A user's top k unseen businesses lie within the top k + (businesses seen).
+    # Users are scored in groups by that length, rounded up to a power of two.
+    needed = seen.groupBy("u").agg(F.count("*").alias("n_seen")).select(
+        "u", F.pow(F.lit(2), F.ceil(F.log2(F.col("n_seen") + k))).cast("int").alias("length")).cache()
+    lengths = sorted(r["length"] for r in needed.select("length").distinct().collect())
+    if not lengths:
+        return spark.createDataFrame([], "user_id string, business_id string, rank int, score double")
+    candidates = reduce(DataFrame.unionByName, (
+        model.recommendForUserSubset(needed.where(F.col("length") == length).select("u"), length)
+        for length in lengths))
     recs = (candidates
             .select("u", F.explode("recommendations").alias("r"))
             .select("u", F.col("r.b").alias("b"), F.col("r.rating").alias("score"))

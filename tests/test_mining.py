@@ -186,3 +186,10 @@ def test_incremental_update_equals_mining_everything(spark, data_root):
     old_result = level_wise(old, threshold)
     updated = update_frequent_sets(old, added, old_result, threshold)
     assert mined(updated) == mined(level_wise(to_pairs(rows), threshold))
+
+
+def test_mining_leaves_nothing_cached(spark):
+    pairs = spark.createDataFrame([(f"b{i % 7}", f"i{i % 5}") for i in range(35)], "basket_id string, item string")
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert level_wise(pairs, 3).count() == 31
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before

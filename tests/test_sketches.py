@@ -3,7 +3,11 @@
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
+from cobasket.operators.mining import level_wise
+from cobasket.operators.sampling import sampled_itemsets, sampling_rate
+from cobasket.operators.sketches import approx_distinct
 from cobasket.plans import insights
 from cobasket.plans.reviews import frequent_business_pairs
 
@@ -76,3 +80,25 @@ def test_approx_sets_and_similarity(spark, data_root):
     similar = {(r[0], r[1]): r[3] for r in insights.similar_businesses(spark, d).collect()}
     for r in insights.approx_similar_businesses(spark, d).collect():
         assert r[2] >= 0.3 and abs(similar[(r[0], r[1])] - r[2]) < 1e-9
+
+
+def test_sampled_sets_keep_their_bounds_below_a_full_sample(spark):
+    # Made-up baskets: item i is in every (i + 1)th basket, so supports range from all to a tenth.
+    n, s = 60_000, 20_000
+    pairs = (spark.range(n).select(F.col("id").cast("string").alias("basket_id"), "id",
+                                   F.explode(F.sequence(F.lit(1), F.lit(10))).alias("i"))
+             .where(F.col("id") % F.col("i") == 0)
+             .select("basket_id", F.concat(F.lit("item"), "i").alias("item")))
+    rate = sampling_rate(pairs, s)
+    assert 0 < rate < 0.8
+    exact = {tuple(r["items"]): r["support"] for r in level_wise(pairs, int(0.8 * s)).collect()}
+    got = {tuple(r["items"]): r["support"] for r in sampled_itemsets(pairs, s).collect()}
+    assert {k for k, v in exact.items() if v >= 1.2 * s} <= set(got) <= set(exact)
+    assert all(abs(v - exact[k]) <= 0.1 * exact[k] for k, v in got.items())
+
+
+def test_distinct_counts_of_empty_and_large_groups(spark):
+    rows = (spark.range(100_000).select(F.lit("large").alias("key"), F.col("id").cast("string").alias("value"))
+            .unionByName(spark.createDataFrame([("none", None), ("one", "x"), ("one", "x")], "key string, value string")))
+    got = dict(approx_distinct(rows, "key", "value").collect())
+    assert got["none"] == 0 and got["one"] == 1 and abs(got["large"] - 100_000) <= 3_000
