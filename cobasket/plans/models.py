@@ -74,14 +74,28 @@ def review_stars_classifier(spark: SparkSession, data_dir: str, test_fraction: f
     reviews = latest_versions(read_table(spark, data_dir, "reviews", REVIEW_COLUMNS))
     labelled = (reviews.where(F.col("text").isNotNull() & F.col("stars").isNotNull())
                 .select("review_id", "text", F.col("stars").cast("int").alias("stars")))
-    return star_classifier(labelled, test_fraction, seed)
+    return star_classifier(labelled, "review_id", test_fraction=test_fraction, seed=seed)
 
 
-def star_classifier(labelled: DataFrame, test_fraction: float = 0.2, seed: int = 42,
-                    reg_params: tuple[float, ...] = (0.01, 0.1, 1.0)) -> DataFrame:
-    """Fit and apply the star classifier on ``(review_id, text, stars)`` rows.
+def note_star_ratings(spark: SparkSession, data_dir: str, test_fraction: float = 0.2,
+                      seed: int = 42) -> DataFrame:
+    """Predicted stars of every note that has a text, learned from the rated ones.
 
-    Rows whose hashed id falls in ``test_fraction`` are held out.  The
+    ``split`` is ``unrated`` for notes left without stars, which get a rating
+    this way.  Notes sent twice have one text and so fall on one side of the
+    split; the held-out accuracy isn't flattered by copies.
+    """
+    notes = (read_table(spark, data_dir, "rated_notes", ["note_id", "text", "stars"])
+             .where(F.col("text").isNotNull()))
+    return star_classifier(notes, "note_id", split_on="text", test_fraction=test_fraction, seed=seed)
+
+
+def star_classifier(rows: DataFrame, key: str, *, split_on: str | None = None, test_fraction: float = 0.2,
+                    seed: int = 42, reg_params: tuple[float, ...] = (0.01, 0.1, 1.0)) -> DataFrame:
+    """(key, stars, predicted_stars, split) of ``rows``, which hold the key, text and stars.
+
+    Rows whose hashed ``split_on`` (the key by default) falls in
+    ``test_fraction`` are held out; rows without stars are only predicted.  The
     regularisation strength is chosen on a validation share of the training
     rows, so text that says little about the stars gives a model that falls
     back to the class priors instead of fitting noise.
@@ -92,10 +106,11 @@ def star_classifier(labelled: DataFrame, test_fraction: float = 0.2, seed: int =
     from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
     from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
-    split = (labelled
-             .select("review_id", "text", "stars",
+    split = (rows
+             .select(key, "text", "stars",
                      (F.col("stars") - 1).cast("double").alias("label"),
-                     F.when(F.pmod(F.xxhash64(F.lit(seed), "review_id"), F.lit(1000))
+                     F.when(F.col("stars").isNull(), "unrated")
+                     .when(F.pmod(F.xxhash64(F.lit(seed), split_on or key), F.lit(1000))
                             < int(test_fraction * 1000), "test").otherwise("train")
                      .alias("split"))
              .cache())
@@ -114,5 +129,5 @@ def star_classifier(labelled: DataFrame, test_fraction: float = 0.2, seed: int =
         trainRatio=0.75, seed=seed)
     model = tuner.fit(split.where(F.col("split") == "train")).bestModel
     scored = model.transform(split)
-    return scored.select("review_id", F.col("stars").cast("int"),
+    return scored.select(key, F.col("stars").cast("int"),
                          (F.col("prediction") + 1).cast("int").alias("predicted_stars"), "split")

@@ -30,7 +30,7 @@ def test_classifier_learns_stars_from_telling_words(spark):
         rng.shuffle(words)
         rows.append((f"r{i}", " ".join(words), stars))
     labelled = spark.createDataFrame(rows, "review_id string, text string, stars int")
-    n, accuracy, majority = held_out_rates(models.star_classifier(labelled).cache())
+    n, accuracy, majority = held_out_rates(models.star_classifier(labelled, "review_id").cache())
     assert accuracy > majority + 0.2
 
 
@@ -42,6 +42,19 @@ def test_classifier_is_no_worse_than_majority_on_reviews(spark, data_root):
     assert accuracy >= majority - 3 * math.sqrt(majority * (1 - majority) / n)
 
 
+def test_notes_are_rated_better_than_by_the_majority(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    scored = models.note_star_ratings(spark, d).cache()
+    n, accuracy, majority = held_out_rates(scored)
+    assert accuracy > majority + 2 * math.sqrt(majority * (1 - majority) / n)
+    notes = spark.read.parquet(os.path.join(d, "rated_notes.parquet")).where("text is not null")
+    assert scored.count() == notes.count()
+    assert scored.where("split = 'unrated'").count() == notes.where("stars is null").count() > 0
+    assert scored.where("predicted_stars between 1 and 5").count() == scored.count()
+    sides = scored.where("stars is not null").join(notes.select("note_id", "text"), "note_id").groupBy("text")
+    assert sides.agg(F.countDistinct("split").alias("n")).where("n > 1").isEmpty()
+
+
 def test_recommendations_are_new_and_ranked(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     recs = models.als_business_recommendations(spark, d, k=5).cache()
