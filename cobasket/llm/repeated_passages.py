@@ -12,6 +12,10 @@ anchor stands at another place in them):
   windows.  A group whose left extension is one other group of the same size
   says nothing new and is joined with it, so each repeat is reported once, as
   long as it is, with all its occurrences.
+* An anchor with very many different segments, such as one at the edge of a
+  passage that documents quote, would outgrow a task.  Its windows are compared
+  one by one instead: they meet by a 128-bit hash, in the order of their places,
+  and all but the first are repeats.
 
 The interval tree is cut at min_bytes: what deeper intervals cover, these cover
 as well, and each window is listed once instead of once for every length.
@@ -22,9 +26,11 @@ documents share reaches the task of its anchor once per chunk of text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +44,8 @@ ANCHOR_BYTES = 24
 #: Windows of a long text that are cut into segments at once, and bytes in one suffix array.
 PIECE_WINDOWS = 1 << 20
 ARRAY_BYTES = 3 << 20
+#: Bytes of different segments up to which an anchor goes into a suffix array.
+ANCHOR_LIMIT = 1 << 20
 #: The bits of a hash that give way to its position in a chunk of less than 4 MB.
 _POSITION = np.uint64((1 << 22) - 1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -157,8 +165,24 @@ def repeats(contents: list[bytes], places: np.ndarray, min_bytes: int) -> tuple[
     return group[heads], owner[heads], start[heads], ends - heads + min_bytes - 1, first[heads]
 
 
+def _window_hashes(content: bytes, min_bytes: int) -> bytes:
+    return b"".join(blake2b(content[i:i + min_bytes], digest_size=16).digest()
+                    for i in range(len(content) - min_bytes + 1))
+
+
+def _firsts(windows: np.ndarray) -> np.ndarray:
+    """The row of the first equal window, for sorted rows (high, low, document, version, start)."""
+    begins = np.concatenate((np.ones(min(1, len(windows)), bool), (windows[1:, :2] != windows[:-1, :2]).any(axis=1)))
+    return np.maximum.accumulate(np.where(begins, np.arange(len(windows)), 0))
+
+
 def _repeated_rows(min_bytes: int):
-    """Spans of repeats in a partition that is sorted by anchor."""
+    """Spans of repeats in a partition that is sorted by anchor, window hash and place."""
+    def window_spans(places: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(places[:, 0]), pa.array(places[:, 1].astype(np.int32)), pa.array(places[:, 2]),
+             pa.array(np.full(len(places), min_bytes))], ["doc", "version", "start", "length"])
+
     def spans(table: pa.Table) -> pa.RecordBatch:
         places = np.stack([table[c].to_numpy() for c in ("doc", "version", "start")], axis=1)
         distinct = np.concatenate(([True], (places[1:] != places[:-1]).any(axis=1)))  # repeated rows are one document
@@ -170,8 +194,19 @@ def _repeated_rows(min_bytes: int):
              pa.array(places[content, 2] + start), pa.array(length)], ["doc", "version", "start", "length"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, first = None, np.zeros((0, 5), np.int64)
         for batch in batches:
+            single = batch.filter(batch.column("content").is_null())
+            if len(single):
+                known = single.filter(single.column("high").is_null())
+                yield window_spans(np.stack([known[c].to_numpy() for c in ("doc", "version", "start")], axis=1))
+                single = single.filter(single.column("high").is_valid())
+                windows = np.concatenate((first, np.stack(
+                    [single[c].to_numpy() for c in ("high", "low", "doc", "version", "start")], axis=1)))
+                firsts = _firsts(windows)
+                yield window_spans(windows[(windows != windows[firsts]).any(axis=1), 2:])
+                first = windows[firsts[-1:]]
+                batch = batch.filter(batch.column("content").is_valid())
             for at in range(0, batch.num_rows, 5_000):
                 part = pa.Table.from_batches([batch.slice(at, 5_000)])
                 held = part if held is None else pa.concat_tables([held, part])
@@ -196,6 +231,23 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contents(min_bytes: int):
+    def window_rows(contents: list[bytes], places: np.ndarray) -> pa.RecordBatch:
+        """The windows of ``contents``; those that stand earlier among them have no hash any more."""
+        counts = np.array([len(c) - min_bytes + 1 for c in contents])
+        hashes = np.frombuffer(b"".join(_window_hashes(c, min_bytes) for c in contents), np.int64).reshape(-1, 2)
+        places = np.repeat(places, counts, axis=0)
+        places[:, 2] += tx.ranges(np.zeros_like(counts), counts)
+        windows = np.concatenate((hashes, places), axis=1)
+        windows = windows[np.lexsort(windows.T[::-1])]
+        later = (windows != windows[_firsts(windows)]).any(axis=1)
+        high, low, doc, version, start = windows.T
+        # a known repeat meets no other window; its own place spreads it over the tasks
+        key = np.where(later, tx.mix((high + doc + start).view(np.uint64)).view(np.int64), high)
+        return pa.RecordBatch.from_arrays(
+            [pa.array((key >> 32).astype(np.int32)), pa.array(high, mask=later), pa.array(low, mask=later),
+             pa.array(doc), pa.array(version.astype(np.int32)), pa.array(start), pa.nulls(len(windows), pa.binary())],
+            ["anchor", "high", "low", "doc", "version", "start", "content"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
@@ -207,34 +259,59 @@ def _contents(min_bytes: int):
                 texts = [unpacker.decompress(t) for t in part.column("_packed").to_pylist()]
                 starts, counts = (found.field(n).to_pylist() for n in ("start", "windows"))
                 content = [texts[r][s:s + n + min_bytes - 1] for r, s, n in zip(rows.to_pylist(), starts, counts)]
-                yield pa.RecordBatch.from_arrays(
-                    [found.field("anchor"), part.column("doc").take(rows), part.column("version").take(rows),
+                none = pa.nulls(len(content), pa.int64())
+                segments = pa.RecordBatch.from_arrays(
+                    [found.field("anchor"), none, none, part.column("doc").take(rows), part.column("version").take(rows),
                      found.field("start"), pa.array(content, pa.binary())],
-                    ["anchor", "doc", "version", "start", "content"])
+                    ["anchor", "high", "low", "doc", "version", "start", "content"])
+                large = found.field("large")
+                yield segments.filter(pc.invert(large))
+                segments = segments.filter(large)
+                content = segments["content"].to_pylist()
+                places = np.stack([segments[c].to_numpy() for c in ("doc", "version", "start")], axis=1)
+                for a, b in tx.chunks(list(map(len, content)), ANCHOR_LIMIT):
+                    yield window_rows(content[a:b], places[a:b])
     return cut
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """(doc, version, start, length) of passages that stand earlier; they may overlap.
+def _marked(docs: DataFrame, min_bytes: int, anchor_limit: int) -> DataFrame:
+    """Segments that are copies of others, and those whose anchor has different ones.
 
-    ``docs`` has doc and version, which order the documents, and text.
+    ``large`` tells that the different segments of the anchor exceed ``anchor_limit`` bytes.
     """
-    place = "doc long, version int, start long"
     rows = docs.select("doc", "version", "text").mapInArrow(
-        _segment_rows(min_bytes), f"anchor int, content long, {place}, windows int").repartition("anchor")
+        _segment_rows(min_bytes),
+        "anchor int, content long, doc long, version int, start long, windows int").repartition("anchor")
     same, anchor = Window.partitionBy("anchor", "content"), Window.partitionBy("anchor")
-    marked = reliable_checkpoint(
+    return reliable_checkpoint(
         rows.withColumn("place", F.rank().over(same.orderBy("doc", "version", "start")))
-        .withColumn("differ", F.min("content").over(anchor) != F.max("content").over(anchor))
         .withColumn("copy", F.col("content").isNull() | (F.col("place") > 1))
-        .where("copy or differ").select("anchor", "doc", "version", "start", "windows", "copy"))
+        .withColumns({
+            "differ": F.min("content").over(anchor) != F.max("content").over(anchor),
+            "large": F.sum(F.when(~F.col("copy"), F.col("windows") + (min_bytes - 1)).otherwise(0)).over(anchor)
+            > anchor_limit})
+        .where("copy or differ").select("anchor", "doc", "version", "start", "windows", "copy", "large"))
+
+
+def compared_rows(docs: DataFrame, marked: DataFrame, min_bytes: int) -> DataFrame:
+    """What meets by ``anchor``: the content of segments, or single windows where the anchor is large."""
     wanted = (marked.where("not copy").groupBy("doc", "version")
-              .agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("wanted")))
+              .agg(F.collect_set(F.struct("anchor", "start", "windows", "large")).alias("wanted")))
     packed = docs.select("doc", "version", "text").mapInArrow(_pack, "doc long, version int, _packed binary")
-    found = (packed.join(wanted, ["doc", "version"])
-             .mapInArrow(_contents(min_bytes), f"anchor int, {place}, content binary")
-             .repartition("anchor").sortWithinPartitions("anchor", "doc", "version", "start")
-             .mapInArrow(_repeated_rows(min_bytes), f"{place}, length long"))
+    return packed.join(wanted, ["doc", "version"]).mapInArrow(
+        _contents(min_bytes),
+        "anchor int, high long, low long, doc long, version int, start long, content binary")
+
+
+def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, anchor_limit: int = ANCHOR_LIMIT) -> DataFrame:
+    """(doc, version, start, length) of passages that stand earlier; they may overlap.
+
+    ``docs`` has doc and version, which order the documents, and text.
+    """
+    marked = _marked(docs, min_bytes, anchor_limit)
+    found = (compared_rows(docs, marked, min_bytes)
+             .repartition("anchor").sortWithinPartitions("anchor", "high", "low", "doc", "version", "start")
+             .mapInArrow(_repeated_rows(min_bytes), "doc long, version int, start long, length long"))
     copies = marked.where("copy").select(
         "doc", "version", "start", (F.col("windows") + (min_bytes - 1)).cast("long").alias("length"))
     return found.unionByName(copies)
@@ -263,7 +340,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [*rest.schema.names, "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, anchor_limit: int = ANCHOR_LIMIT) -> DataFrame:
     """``docs`` with the bytes ``kept`` in place of text, and n_bytes, n_removed and n_spans.
 
     A byte goes if a string of ``min_bytes`` bytes around it also starts
@@ -271,12 +348,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     same one.  Rows without doc_id come last; rows that share an id are ordered
     by a hash of their text, and exact copies of a row count as the same
     document.  Null counts as empty.  ``n_spans`` counts the gaps, which may
-    cut a character of several bytes.
+    cut a character of several bytes.  ``anchor_limit`` bounds what is compared
+    in one suffix array and has no influence on the result.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans").withColumns({
         "_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)),
         "_version": F.shiftright(F.xxhash64("text"), 32).cast("int")})
-    spans = (repeated_spans(docs.select(F.col("_doc").alias("doc"), F.col("_version").alias("version"), "text"), min_bytes)
+    spans = (repeated_spans(docs.select(F.col("_doc").alias("doc"), F.col("_version").alias("version"), "text"),
+                            min_bytes, anchor_limit)
              .groupBy(F.col("doc").alias("_doc"), F.col("version").alias("_version"))
              .agg(F.collect_list(F.struct("start", "length")).alias("_spans")))
     rest = docs.drop("text")

@@ -1,6 +1,9 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
+from cobasket.llm import repeated_passages
 from cobasket.llm.repeated_passages import remove_repeats
 
 
@@ -18,8 +21,8 @@ def _plain(texts, n):
     return result
 
 
-def _check(spark, rows, n=100):
-    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, start string"), n).collect()
+def _check(spark, rows, n=100, **limit):
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, start string"), n, **limit).collect()
     order = sorted(rows, key=lambda r: (r[0] is None, r[0]))
     expected = [(r[0], len((r[1] or "").encode()), *p) for r, p in
                 zip(order, _plain([(r[1] or "").encode() for r in order], n))]
@@ -43,6 +46,21 @@ def test_passages_edits_and_periods(spark):
         rows.append((i * 37 % 997, "".join(parts), "x"))
     _check(spark, rows)
     _check(spark, rows[:60], 40)
+    _check(spark, rows, anchor_limit=2_000)
+    _check(spark, rows, anchor_limit=0)
+
+
+def test_anchor_at_the_edge_of_a_shared_passage_is_split(spark):
+    rng = random.Random(14)
+    passage = "".join(rng.choices("abcdefgh ", k=150))
+    rows = [(i, "".join(rng.choices("abcdefgh ", k=80)) + passage, "x") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc long, text string, start string").withColumn("version", F.lit(0))
+    marked = repeated_passages._marked(docs, 100, 10_000)
+    held = (repeated_passages.compared_rows(docs, marked, 100).groupBy("anchor")
+            .agg(F.sum(F.octet_length("content")).alias("n"), F.count("high").alias("windows")))
+    largest = held.agg(F.max("n"), F.max("windows"), F.sum("windows")).first()
+    assert (largest[0] or 0) <= 10_000 and largest[1] < 100 < largest[2]
+    _check(spark, rows, anchor_limit=10_000)
 
 
 def test_long_text_in_pieces_and_repeated_rows(spark):
@@ -60,3 +78,4 @@ def test_documents_with_nulls_and_repeated_ids(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     rows = [(r.doc_id, r.text, r.source) for r in docs.collect()]
     _check(spark, rows)
+    _check(spark, rows, anchor_limit=0)
