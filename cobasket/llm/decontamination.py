@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,47 @@ MIN_WORDS = 5
 MIN_COVERAGE = 0.8
 BLOCK_BYTES = 16 << 20
 _FILTER_BITS = np.uint64((1 << 22) - 1)
+#: Scripts written without spaces: Thai and Lao, Burmese, Khmer, Tai and Javanese letters, Chinese, Japanese.
+_UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF),
+             (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0x3005, 0x3007), (0x3040, 0x312F), (0x31F0, 0x31FF),
+             (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F),
+             (0x20000, 0x323AF)]
+_SEPARATING = {"Pc", "Pd", "Pe", "Pf", "Pi", "Po", "Ps", "Sc", "Sk", "Sm", "So", "Zl", "Zp", "Zs", "Cc"}
+_SEPARATOR, _SINGLE = 1, 2
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """By code point: whether a character separates words, is a word of its own, or neither (0)."""
+    kinds = np.zeros(0x110000, np.uint8)
+    for first, last in _UNSPACED:
+        kinds[first:last + 1] = _SINGLE
+    # beyond these planes there are only ideographs, tags and private characters
+    kinds[[c for c in range(128, 0x20000) if category(chr(c)) in _SEPARATING]] = _SEPARATOR
+    return kinds
+
+
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(start, hash) of each word of a buffer that ends in a line feed."""
+    mapped = tx.ALPHANUMERIC[data]
+    lead = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[lead] >= 0xE0).astype(np.int64) + (data[lead] >= 0xF0)
+    code = data[lead].astype(np.int64) & (0x7F >> size)
+    for k in (1, 2, 3):
+        follows = data[np.minimum(lead + k, len(data) - 1)].astype(np.int64) & 0x3F
+        code = np.where(k < size, code << 6 | follows, code)
+    kind = _kinds()[np.minimum(code, 0x10FFFF)]
+    apart = kind == _SEPARATOR
+    mapped[np.minimum(tx.ranges(lead[apart], size[apart]), len(data) - 1)] = 0
+    inside = mapped != 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    single = kind == _SINGLE
+    for at in (lead[single], np.minimum(lead[single] + size[single], len(data) - 1)):
+        begins[at] = inside[at]
+    starts = np.flatnonzero(begins)
+    lengths = np.diff(np.append(np.flatnonzero(begins[inside]), np.count_nonzero(inside)))
+    return starts, tx.span_hashes(tx.BYTE_VALUES[mapped[inside]], lengths)
 
 
 @dataclass
@@ -42,7 +84,7 @@ class Block:
 
 def _block(rows: pa.Table) -> Block:
     data, starts = tx.joined(tx.utf8_texts(rows["text"].combine_chunks()))
-    at, _, hashes = tx.words(data, tx.ALPHANUMERIC)
+    at, hashes = word_hashes(data)
     words = np.split(hashes, np.searchsorted(at, starts[1:-1])) if len(rows) else []
     per_item = [np.unique(tx.shingle_hashes(w, MIN_WORDS)) for w in words]
     seeds = np.concatenate([np.zeros(0, np.uint64), *per_item])
@@ -105,7 +147,7 @@ def _matches(block: Block, texts: list[bytes], min_coverage: float) -> Iterator[
     """(row of the text, number of the item, coverage, tiles) of each covered item."""
     for lo, hi in tx.chunks(list(map(len, texts))):
         data, starts = tx.joined(texts[lo:hi])
-        at, _, hashes = tx.words(data, tx.ALPHANUMERIC)
+        at, hashes = word_hashes(data)
         ends = np.searchsorted(at, starts)
         seeds = tx.shingle_hashes(hashes, MIN_WORDS)
         hit = np.flatnonzero(block.seen[(seeds & _FILTER_BITS).astype(np.int64)])
@@ -122,7 +164,8 @@ def _matches(block: Block, texts: list[bytes], min_coverage: float) -> Iterator[
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage, tiles) for every item of which a document holds enough.
 
-    Words are runs of letters and digits, compared with A-Z lower-cased.
+    Words are runs of letters and digits, compared with A-Z lower-cased; in
+    scripts written without spaces, such as Chinese or Thai, each character is one.
     ``tiles`` lists the common passages by their first word in the item and in
     the document and their number of words.  Items of fewer than ``MIN_WORDS``
     words can't be told from chance and are never reported; null texts match

@@ -3,7 +3,8 @@ import random
 import numpy as np
 
 from cobasket.llm import text as tx
-from cobasket.llm.decontamination import benchmark_blocks, benchmark_matches, tile, without_benchmark
+from cobasket.llm.decontamination import (benchmark_blocks, benchmark_matches, tile, without_benchmark,
+                                          word_hashes)
 
 ITEM = " ".join(f"word{i}" for i in range(40))
 
@@ -57,6 +58,30 @@ def test_finds_reordered_passages_and_keeps_clean_documents(spark):
     assert without_benchmark(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_words_end_at_punctuation_and_unspaced_characters_stand_alone():
+    def same(text, words):
+        data, _ = tx.joined([text.encode()])
+        starts, hashes = word_hashes(data)
+        assert hashes.tolist() == _hashes(words).tolist()
+        assert starts.tolist() == sorted(starts.tolist())
+
+    same("Été—«naïve» x\u00a0y…", ["Été", "naïve", "x", "y"])
+    same("中文abc、か𠀀 12。", ["中", "文", "abc", "か", "𠀀", "12"])
+    same("ไทยé", ["ไ", "ท", "ย", "é"])
+    same("हिन्दी plain", ["हिन्दी", "plain"])
+    same("", [])
+
+
+def test_finds_items_in_scripts_without_spaces(spark):
+    items = [("zh", "水在标准大气压下的沸点是多少摄氏度"), ("ja", "日本で一番高い山は何ですか"), ("th", "เมืองหลวงของประเทศไทยคือเมืองใด")]
+    rows = [(i, f"前文{text}。後") for i, (_, text) in enumerate(items)] + [(9, "水的沸点因气压而不同")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    found = [(r.doc_id, r.item_id, r.coverage) for r in benchmark_matches(docs, benchmark).collect()]
+    assert sorted(found) == [(0, "zh", 1.0), (1, "ja", 1.0), (2, "th", 1.0)]
+    assert [r.doc_id for r in without_benchmark(docs, benchmark).collect()] == [9]
+
+
 def test_blocks_hold_every_item_once(spark):
     items = spark.createDataFrame([(i, f"{ITEM} {i}") for i in range(50)], "item_id long, text string")
     blocks = list(benchmark_blocks(items, 4000))
