@@ -16,8 +16,13 @@ from cobasket.sources.tables import read_table
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go."""
+    """Documents whose language can be told; texts without letters go.
+
+    If no document is labelled there is no language to tell, and all texts with letters stay.
+    """
     model = language_id.train(docs.where(~language_id.held_out(F.col("doc_id"))))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
     return known.select(*docs.columns)
 

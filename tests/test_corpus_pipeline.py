@@ -1,0 +1,7 @@
+from corpus_pipeline import identified_language
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "some text", None), (2, "12 + 3", None), (3, None, None), (4, "", None), (5, "1\n\u4e2d", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in identified_language(spark, docs, "").collect()) == [1, 5]
