@@ -61,12 +61,15 @@ def basket_sizes(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .agg(F.count("*").cast("int").alias("n_items")))
 
 
-def filter_basket_size(pairs: DataFrame, min_exclusive: int, by: Sequence[str] = ()) -> DataFrame:
-    """Pairs of baskets holding strictly more than ``min_exclusive`` distinct items."""
+def filter_basket_size(pairs: DataFrame, min_exclusive: int, by: Sequence[str] = (),
+                       most: int | None = None) -> DataFrame:
+    """Pairs of baskets holding strictly more than ``min_exclusive`` distinct items, and at most ``most``."""
     pairs = distinct_pairs(pairs, by)
     big = (pairs.groupBy(*by, "basket_id").agg(F.count("*").alias("_w"))
-           .where(F.col("_w") > min_exclusive).select(*by, "basket_id"))
-    return pairs.join(big, [*by, "basket_id"], "left_semi")
+           .where(F.col("_w") > min_exclusive))
+    if most is not None:
+        big = big.where(F.col("_w") <= most)
+    return pairs.join(big.select(*by, "basket_id"), [*by, "basket_id"], "left_semi")
 
 
 def count_baskets(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

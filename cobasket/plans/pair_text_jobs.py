@@ -117,8 +117,8 @@ def active_user_sets_report(spark: SparkSession, data_dir: str, t: int = 10,
 
 def feed_basket_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support over the reviews baskets of each 2-4 item set a pairs-file user forms."""
-    user_sets = build_baskets(_user_business(spark, data_dir))
-    wanted = (user_sets.where(F.col("n_items").between(2, 4)).select("items").distinct())
+    small = filter_basket_size(_user_business(spark, data_dir), 1, most=4)
+    wanted = build_baskets(small).select("items").distinct()
     return itemset_support(nv_pairs(spark, data_dir), wanted)
 
 
