@@ -199,6 +199,17 @@ def _makes_earlier_merge(vocabulary, merge, token, before, after, at) -> bool:
     return bool((np.concatenate(ranks) < merge).any())
 
 
+def _same_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
+                other: np.ndarray, other_starts: np.ndarray, other_lengths: np.ndarray) -> np.ndarray:
+    """Whether each span of ``data`` equals its counterpart in ``other``; spans are not empty."""
+    same = lengths == other_lengths
+    sizes = lengths[same]
+    if len(sizes):
+        equal = data[tx.ranges(starts[same], sizes)] == other[tx.ranges(other_starts[same], sizes)]
+        same[same] = np.logical_and.reduceat(equal, np.cumsum(sizes) - sizes)
+    return same
+
+
 def encode_texts(vocabulary: Vocabulary, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(ids of all texts one after the other, number of ids of each text)."""
     raw = b"".join(texts)
@@ -221,18 +232,25 @@ def encode_texts(vocabulary: Vocabulary, texts: list[bytes]) -> tuple[np.ndarray
         hashes.append(tx.span_hashes(tx.BYTE_VALUES[part], own_lengths))
         starts.append(begins + a)
         lengths.append(own_lengths)
-    starts, lengths = np.concatenate(starts), np.concatenate(lengths)
-    distinct, example, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    known = np.minimum(np.searchsorted(vocabulary.piece_hashes, distinct), len(vocabulary.piece_hashes) - 1)
-    whole = vocabulary.piece_hashes[known] == distinct
+    starts, lengths, pieces = np.concatenate(starts), np.concatenate(lengths), np.concatenate(hashes)
+    _, example, place = np.unique(pieces, return_index=True, return_inverse=True)
+    other = ~_same_bytes(data, starts, lengths, data, starts[example[place]], lengths[example[place]])
+    # a piece that shares its hash with a different one stands for itself
+    place[other] = len(example) + np.arange(other.sum())
+    example = np.append(example, np.flatnonzero(other))
+    known = np.minimum(np.searchsorted(vocabulary.piece_hashes, pieces[example]), len(vocabulary.piece_hashes) - 1)
+    token = vocabulary.piece_ids[known]
+    token_starts = vocabulary.starts[token]
+    whole = _same_bytes(data, starts[example], lengths[example],
+                        vocabulary.data, token_starts, vocabulary.starts[token + 1] - token_starts)
     rest = example[~whole]
     ids, counts = replay_merges(vocabulary, data[tx.ranges(starts[rest], lengths[rest])], lengths[rest])
-    n_ids = np.ones(len(distinct), np.int64)
+    n_ids = np.ones(len(example), np.int64)
     n_ids[~whole] = counts
-    id_starts = np.zeros(len(distinct), np.int64)
+    id_starts = np.zeros(len(example), np.int64)
     id_starts[~whole] = np.cumsum(counts) - counts
     id_starts[whole] = len(ids) + np.arange(whole.sum())
-    ids = np.concatenate((ids, vocabulary.piece_ids[known[whole]]))
+    ids = np.concatenate((ids, token[whole]))
     ends = np.concatenate(([0], np.cumsum(n_ids[place])))
     per_text = np.diff(ends[np.searchsorted(starts, np.append(text_starts, len(data)))])
     return ids[tx.ranges(id_starts[place], n_ids[place])], per_text

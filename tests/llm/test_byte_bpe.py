@@ -42,6 +42,16 @@ def test_ids_equal_the_public_tokenizer(vocabulary, encoding):
         assert own.tolist() == encoding.encode_ordinary(text), text[:80]
 
 
+def test_different_words_of_equal_hash(vocabulary, encoding):
+    """Thue-Morse words: swapping a and b leaves every polynomial hash of 64 bits as it was."""
+    word = "a"
+    while len(word) < 4096:
+        word += word.translate({97: 98, 98: 97})
+    texts = [word, word.translate({97: 98, 98: 97}), word]
+    ids, counts = byte_bpe.encode_texts(vocabulary, [t.encode() for t in texts])
+    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [encoding.encode_ordinary(t) for t in texts]
+
+
 def test_merges_that_lead_to_earlier_merges(tmp_path):
     """Ranks made up so that a merge creates a pair which ranks before it."""
     tokens = [bytes([b]) for b in range(256)] + [b"bab", b"abab", b"aba", b"ab", b"ba", b"aa", b"aab", b"aaa"]
