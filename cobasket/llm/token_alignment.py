@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from cobasket.sources.tables import read_table
 
 PIECE_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: Ends that one piece of a merge takes in.
 PIECE_ENDS = 1 << 16
 #: Id pairs that are counted apart from the rest; no other holds more than this part of all rows.
@@ -49,7 +51,7 @@ class PieceModel:
             self._model = sentencepiece.SentencePieceProcessor(model_proto=self.proto)
         ids = self._model.encode([t.decode() for t in texts], num_threads=1)
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for own in ids for i in own), np.int64, counts.sum()), counts
+        return np.fromiter(chain.from_iterable(ids), np.int64, counts.sum()), counts
 
     def __getstate__(self) -> dict:
         return {"proto": self.proto, "data": self.data, "starts": self.starts}
@@ -118,15 +120,10 @@ def _spells(vocabulary, ids: np.ndarray, counts: np.ndarray, data: np.ndarray, s
     return same
 
 
-def _written(ids: np.ndarray, last: np.ndarray, inner: str, outer: str, table: dict) -> list[str]:
-    """Each id with the separator that follows it."""
-    found = []
-    for key in (2 * ids + last).tolist():
-        text = table.get(key)
-        if text is None:
-            text = table[key] = f"{key >> 1}{outer if key & 1 else inner}"
-        found.append(text)
-    return found
+@cache
+def _written_ids(n_a: int, n_b: int) -> list[str]:
+    """Each id and what follows it: twice an id of a, then, behind those, twice one of b; odd for the last in a group."""
+    return [f"{i}{mark}" for n, marks in ((n_a, ",|"), (n_b, ",;")) for i in range(n) for mark in marks]
 
 
 def align_texts(a: byte_bpe.Vocabulary, b: PieceModel, texts: list[bytes]) -> pa.RecordBatch:
@@ -151,13 +148,14 @@ def align_texts(a: byte_bpe.Vocabulary, b: PieceModel, texts: list[bytes]) -> pa
 
     a_last, b_last = np.zeros(len(a_ids), bool), np.zeros(len(b_ids), bool)
     a_last[a_cut - 1], b_last[b_cut - 1] = True, True
-    text = np.empty(len(a_ids) + len(b_ids), object)
     # a token of a stands after the b tokens of earlier groups, one of b after the a tokens of its own group too
     a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
-    text[np.arange(len(a_ids)) + np.concatenate(([0], b_cut))[a_group]] = _written(a_ids, a_last, ",", "|", {})
-    text[np.arange(len(b_ids)) + np.append(a_cut, 0)[b_group]] = _written(b_ids, b_last, ",", ";", {})
+    entry = np.empty(len(a_ids) + len(b_ids), np.int64)
+    entry[np.arange(len(a_ids)) + np.concatenate(([0], b_cut))[a_group]] = 2 * a_ids + a_last
+    entry[np.arange(len(b_ids)) + np.append(a_cut, 0)[b_group]] = 2 * (len(a.starts) + b_ids) + b_last
+    written = _written_ids(len(a.starts), len(b.starts)).__getitem__
     ends = np.concatenate(([0], np.cumsum(n_a + n_b))).tolist()
-    groups = ["".join(text[lo:hi])[:-1] for lo, hi in zip(ends[:-1], ends[1:])]
+    groups = ["".join(map(written, entry[lo:hi].tolist()))[:-1] for lo, hi in zip(ends[:-1], ends[1:])]
 
     n_pieces, n_tokens = len(b.starts), len(a.starts)
     link, times = np.unique((owner[a_token] * n_tokens + a_ids[a_token]) * n_pieces + b_ids[b_token], return_counts=True)
