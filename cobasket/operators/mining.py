@@ -165,6 +165,7 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
                max_size: int | None = None, split_width: int = DEFAULT_SPLIT_WIDTH,
                checkpoint_interval: int = DEFAULT_CHECKPOINT_INTERVAL,
                materialize: Materialize | None = None,
+               admit: Callable[[DataFrame], DataFrame] | None = None,
                resume_kept: DataFrame | None = None,
                resume_levels: Sequence[DataFrame] = (),
                resume_sets: Sequence[DataFrame] = ()) -> DataFrame:
@@ -183,6 +184,10 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
     cached until the end, when their union is checkpointed and returned; no
     cached table outlives the call.
 
+    ``admit``, when given, takes the frequent sets of a level (by..., items,
+    support) and returns those to keep.  What it refuses is not extended, so it
+    has to refuse every larger set as well.
+
     ``materialize(df, name)``, when given, stores each level durably instead
     (a restartable job writes tables): first its counted sets ``sets<k>``, then
     its occurrences, ``kept`` for level 1 and ``occ<k>`` from level 2.  A run
@@ -232,7 +237,8 @@ def level_wise(pairs: DataFrame, min_support: Threshold, *, by: Sequence[str] =
             wide_items = wide_items.join(surviving, [*by, "item"], "left_semi")
         cand = extend_occurrences(occ, wide_items, by)
         counts = cand.groupBy(*by, "items").agg(F.count("*").alias("support"))
-        frequent = apply_threshold(counts, min_support, by).persist()
+        frequent = apply_threshold(counts, min_support, by)
+        frequent = (admit(frequent) if admit else frequent).persist()
         cached.append(frequent)
         if frequent.count() == 0:
             break

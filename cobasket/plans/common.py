@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +48,11 @@ def business_user_pairs(interactions: DataFrame, by: Sequence[str] = ()) -> Data
 
 
 def mine_relative(pairs: DataFrame, divisor: int, minimum: int,
-                  split_width: int = DEFAULT_SPLIT_WIDTH) -> DataFrame:
+                  split_width: int = DEFAULT_SPLIT_WIDTH,
+                  admit: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Mine with s = max(minimum, ceil(N / divisor)); empty when there are no baskets."""
     return level_wise(pairs, lambda n: relative_support_value(n, divisor, minimum),
-                      split_width=split_width)
+                      split_width=split_width, admit=admit)
 
 
 def mine_relative_by(pairs: DataFrame, by: Sequence[str], divisor: int, minimum: int,

@@ -9,6 +9,7 @@ temporary folder, which keeps tests self-contained.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -51,3 +52,8 @@ def output_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of the job ``name``."""
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder that the job ``name`` uses for the tables of ``data_dir`` in every run."""
+    return f"{output_root(spark)}/{name}/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
