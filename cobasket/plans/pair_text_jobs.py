@@ -18,17 +18,17 @@ from pyspark.sql import functions as F
 
 from cobasket.functions.thresholds import relative_support_value
 from cobasket.operators import report as report_ops
-from cobasket.operators.baskets import (build_baskets, count_baskets_value,
+from cobasket.operators.baskets import (build_baskets, count_baskets_value, distinct_pairs,
                                         filter_basket_size, orient_pairs)
-from cobasket.operators.mining import counted_schema, level_wise
+from cobasket.operators.mining import counted_schema, level_wise, reliable_checkpoint
 from cobasket.operators.son import son_candidates
 from cobasket.operators.support import itemset_support
 from cobasket.plans.common import load_nv_interactions
 from cobasket.plans.reviews import nv_pairs
-from cobasket.session import fresh_output_dir, output_root
+from cobasket.session import job_dir, output_root
 from cobasket.sources.pair_text import read_pair_lines as parse_pair_table
 from cobasket.sources.sinks import committed
-from cobasket.sources.tables import read_table
+from cobasket.sources.tables import read_table, table_path
 
 
 def read_pair_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,7 @@ def mine_with_report(pairs: DataFrame, divisor: int, minimum: int, policy: str,
     ``report_dir`` is given.
     """
     spark = pairs.sparkSession
+    pairs = reliable_checkpoint(distinct_pairs(pairs))  # read by both passes and by the count
     n = count_baskets_value(pairs)
     if n == 0:
         empty = spark.createDataFrame([], counted_schema())
@@ -78,14 +79,14 @@ def mine_with_report(pairs: DataFrame, divisor: int, minimum: int, policy: str,
 
 def mine_business_sets(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Every set of businesses reviewed together by at least s = max(5, ceil(N / 200)) users."""
-    report_dir = report_dir or fresh_output_dir(spark, "business_sets_report")
+    report_dir = report_dir or job_dir(spark, "business_sets_report", table_path(data_dir, "pair_lines"))
     frequent, _ = mine_with_report(_user_business(spark, data_dir), 200, 5, "equal", report_dir)
     return frequent
 
 
 def mine_user_sets(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Every set of users who reviewed at least s = max(10, ceil(N / 100)) common businesses."""
-    report_dir = report_dir or fresh_output_dir(spark, "user_sets_report")
+    report_dir = report_dir or job_dir(spark, "user_sets_report", table_path(data_dir, "pair_lines"))
     frequent, _ = mine_with_report(_business_user(spark, data_dir), 100, 10, "equal", report_dir)
     return frequent
 
@@ -93,7 +94,7 @@ def mine_user_sets(spark: SparkSession, data_dir: str, report_dir: str | None =
 def mine_active_user_sets(spark: SparkSession, data_dir: str, t: int = 10,
                           report_dir: str | None = None) -> DataFrame:
     """Frequent business sets over users with more than ``t`` businesses, s = max(5, ceil(N / 50))."""
-    report_dir = report_dir or fresh_output_dir(spark, "active_user_sets_report")
+    report_dir = report_dir or job_dir(spark, "active_user_sets_report", table_path(data_dir, "pair_lines"))
     pairs = filter_basket_size(_user_business(spark, data_dir), t)
     frequent, _ = mine_with_report(pairs, 50, 5, "proportional", report_dir)
     return frequent
@@ -101,7 +102,7 @@ def mine_active_user_sets(spark: SparkSession, data_dir: str, t: int = 10,
 
 def business_sets_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Report lines of the case-1 mining: equal-split candidates, then frequent sets."""
-    report_dir = report_dir or fresh_output_dir(spark, "business_sets_report")
+    report_dir = report_dir or job_dir(spark, "business_sets_report", table_path(data_dir, "pair_lines"))
     _, lines = mine_with_report(_user_business(spark, data_dir), 200, 5, "equal", report_dir)
     return lines
 
@@ -109,7 +110,7 @@ def business_sets_report(spark: SparkSession, data_dir: str, report_dir: str | N
 def active_user_sets_report(spark: SparkSession, data_dir: str, t: int = 10,
                             report_dir: str | None = None) -> DataFrame:
     """Report lines of the active-user mining, with chunk-proportional candidates."""
-    report_dir = report_dir or fresh_output_dir(spark, "active_user_sets_report")
+    report_dir = report_dir or job_dir(spark, "active_user_sets_report", table_path(data_dir, "pair_lines"))
     pairs = filter_basket_size(_user_business(spark, data_dir), t)
     _, lines = mine_with_report(pairs, 50, 5, "proportional", report_dir)
     return lines

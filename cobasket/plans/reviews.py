@@ -19,15 +19,15 @@ from cobasket.operators import report as report_ops
 from cobasket.operators.baskets import (basket_sizes, build_baskets,
                                         chunk_by_last_character, count_baskets_value,
                                         filter_basket_size)
-from cobasket.operators.mining import DEFAULT_SPLIT_WIDTH, counted_schema, level_wise
+from cobasket.operators.mining import DEFAULT_SPLIT_WIDTH, counted_schema, level_wise, reliable_checkpoint
 from cobasket.operators.son import (chunk_frequent_itemsets as chunk_frequent,
                                     chunk_thresholds as chunk_threshold_table,
                                     son_candidates, with_chunk)
 from cobasket.operators.support import containment_join
 from cobasket.plans.common import (business_user_pairs, load_nv_interactions,
                                    mine_relative, mine_relative_by, user_business_pairs)
-from cobasket.session import fresh_output_dir
-from cobasket.sources.tables import read_table
+from cobasket.session import job_dir
+from cobasket.sources.tables import read_table, table_path
 
 
 def nv_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,10 +268,12 @@ def top_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_sets_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report lines: SON candidates (equal split) and the frequent sets, level by level."""
-    pairs, n, s = _nv_setup(spark, data_dir)
+    pairs = reliable_checkpoint(nv_pairs(spark, data_dir))  # read by both passes and by the count
+    n = count_baskets_value(pairs)
     if n == 0:
         empty = spark.createDataFrame([], counted_schema())
         return report_ops.report_lines(empty, empty)
+    s = relative_support_value(n, 200, 5)
     candidates = son_candidates(pairs, s, n=2, policy="equal")
     frequent = level_wise(pairs, s)
     return report_ops.report_lines(candidates, frequent)
@@ -281,6 +283,6 @@ def frequent_sets_report(spark: SparkSession, data_dir: str,
                          output_dir: str | None = None) -> DataFrame:
     """Write the report as one text file (replacing an earlier one) and return its lines."""
     lines = frequent_sets_report_lines(spark, data_dir)
-    path = output_dir or fresh_output_dir(spark, "frequent_sets_report")
+    path = output_dir or job_dir(spark, "frequent_sets_report", table_path(data_dir, "reviews"))
     report_ops.write_report(lines, path)
     return lines

@@ -15,14 +15,14 @@ from cobasket.plans.reviews import nv_pairs
 from cobasket.session import job_dir
 from cobasket.sources.review_feed import parsed_rows, read_review_lines, with_parsed
 from cobasket.sources.sinks import read_latest, write_next_version
-from cobasket.sources.tables import read_table
+from cobasket.sources.tables import read_table, table_path
 
 COUNTED_SETS = "items array<string>, size int"
 
 
 def store_business_index(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Index the reviewers of every Nevada business as a new version of a stored table, ordered by business."""
-    table = index_dir or job_dir(spark, "business_index", data_dir)
+    table = index_dir or job_dir(spark, "business_index", table_path(data_dir, "reviews"))
     index = set_index(nv_pairs(spark, data_dir))
     write_next_version(index.repartitionByRange("item", "bucket").sortWithinPartitions("item", "bucket"), table)
     return read_latest(spark, table)

@@ -54,6 +54,14 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    """The folder that the job ``name`` uses for the tables of ``data_dir`` in every run."""
-    return f"{output_root(spark)}/{name}/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+def job_dir(spark: SparkSession, name: str, *inputs: str) -> str:
+    """The folder that the job ``name`` uses in every run on the same input paths.
+
+    Input whose size or time of change differs is other input.
+    """
+    jvm, known = spark.sparkContext._jvm, []
+    for path in inputs:
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        known += [path, files.getContentSummary(place).getLength(), files.getFileStatus(place).getModificationTime()]
+    return f"{output_root(spark)}/{name}/{hashlib.sha1(repr(known).encode()).hexdigest()[:16]}"

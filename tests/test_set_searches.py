@@ -10,7 +10,9 @@ import pytest
 from cobasket.operators.set_index import look_up_sets, set_index
 from cobasket.operators.weighted_sets import weighted_sets
 from cobasket.plans import set_searches, set_searches_sql
+from cobasket.session import job_dir
 from cobasket.sources.sinks import table_versions
+from cobasket.sources.tables import table_path
 from cobasket.streaming.fading import stream_fading_business_sets
 from tests.test_queries_sql import duck, norm
 
@@ -62,7 +64,7 @@ def test_lookup_publishes_its_index_in_one_place(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     first, second = (set_searches.store_business_index(spark, data_dir).collect() for _ in range(2))
     assert sorted(first) == sorted(second)
-    table = set_searches.job_dir(spark, "business_index", data_dir)
+    table = job_dir(spark, "business_index", table_path(data_dir, "reviews"))
     assert len(table_versions(spark, table)) >= 2
 
 
