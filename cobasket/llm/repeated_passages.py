@@ -121,22 +121,30 @@ def _segment_rows(min_bytes: int):
 def window_groups(contents: list[bytes], min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(content, start, group) of each window of ``contents``, equal windows in one group.
 
-    The suffix array is built by doubling: the order of all 2n-byte prefixes
-    follows from that of the n-byte ones.  Groups are the intervals in which
-    neighbours share min_bytes bytes.
+    Only windows are sorted, eight bytes at a time, and each leaves the array
+    once no other begins like it: it is an interval of its own.  Groups are the
+    intervals in which neighbours share min_bytes bytes.
     """
     data, starts = tx.joined(contents)
-    order = np.unique(_eight_bytes(data), return_inverse=True)[1]
-    known = 8
-    while known < min_bytes:
-        step = min(known, min_bytes - known)
-        further = np.concatenate((order[step:], np.zeros(step, order.dtype)))
-        order = np.unique(order.astype(np.uint64) << np.uint64(32) | further.astype(np.uint64), return_inverse=True)[1]
-        known += step
     windows = np.maximum(0, np.diff(starts) - min_bytes)
     owner = np.repeat(np.arange(len(contents)), windows)
     at = tx.ranges(starts[:-1], windows)
-    return owner, at - starts[owner], order[at]
+    rank = np.unique(_eight_bytes(data), return_inverse=True)[1].astype(np.uint64)
+    live, order, known = np.arange(len(at)), rank[at].astype(np.int64), min(8, min_bytes)
+    while len(live):
+        shared = np.bincount(order)[order] > 1
+        live, order = live[shared], order[shared]
+        if known >= min_bytes:
+            break
+        step = min(8, min_bytes - known)
+        further = rank[at[live] + known + step - 8]
+        order = np.unique(order.astype(np.uint64) << np.uint64(32) | further, return_inverse=True)[1]
+        known += step
+    alone = np.ones(len(at), bool)
+    alone[live] = False
+    group = np.empty(len(at), np.int64)
+    group[live], group[alone] = order, len(live) + np.arange(alone.sum())
+    return owner, at - starts[owner], group
 
 
 def repeats(contents: list[bytes], places: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
@@ -149,7 +157,10 @@ def repeats(contents: list[bytes], places: np.ndarray, min_bytes: int) -> tuple[
     size = np.bincount(group) if len(group) else np.zeros(0, np.int64)
     follows = np.concatenate(([False], owner[1:] == owner[:-1]))
     left = np.where(follows, np.concatenate(([0], group[:-1])), -1)
-    order = np.lexsort((start + places[owner, 2], places[owner, 1], places[owner, 0], group))
+    repeated = size[group] > 1
+    at = np.flatnonzero(repeated)
+    place = places[owner[at]]
+    order = at[np.lexsort((start[at] + place[:, 2], place[:, 1], place[:, 0], group[at]))]
     begins = np.flatnonzero(np.concatenate((np.ones(min(1, len(order)), bool), np.diff(group[order]) != 0)))
     by_group = group[order][begins]
     low, high = np.minimum.reduceat(left[order], begins), np.maximum.reduceat(left[order], begins)
@@ -158,7 +169,6 @@ def repeats(contents: list[bytes], places: np.ndarray, min_bytes: int) -> tuple[
     diverse[by_group] = (low != high) | (low < 0) | (size[low] != size[by_group])
     first = np.zeros(len(group), bool)
     first[order[begins]] = True
-    repeated = size[group] > 1
     heads = np.flatnonzero(repeated & (diverse[group] | ~follows))
     stops = np.flatnonzero(~repeated | diverse[group] | ~follows)
     ends = np.append(stops, len(group))[np.searchsorted(stops, heads, "right")]
