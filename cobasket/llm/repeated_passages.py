@@ -303,23 +303,34 @@ def _marked(docs: DataFrame, min_bytes: int, anchor_limit: int) -> DataFrame:
         .where("copy or differ").select("anchor", "doc", "version", "start", "windows", "copy", "large"))
 
 
-def compared_rows(docs: DataFrame, marked: DataFrame, min_bytes: int) -> DataFrame:
+def _packed_texts(docs: DataFrame) -> DataFrame:
+    """(doc, version, _packed) of each document once.
+
+    Segments are cut from it and repeats removed from it in one query, where
+    it is shuffled a single time as long as both ask for the same rows.
+    """
+    return (docs.select("doc", "version", "text").mapInArrow(_pack, "doc long, version int, _packed binary")
+            .where("doc IS NOT NULL AND version IS NOT NULL").dropDuplicates(["doc", "version"]))
+
+
+def compared_rows(texts: DataFrame, marked: DataFrame, min_bytes: int) -> DataFrame:
     """What meets by ``anchor``: the content of segments, or single windows where the anchor is large."""
     wanted = (marked.where("not copy").groupBy("doc", "version")
               .agg(F.collect_set(F.struct("anchor", "start", "windows", "large")).alias("wanted")))
-    packed = docs.select("doc", "version", "text").mapInArrow(_pack, "doc long, version int, _packed binary")
-    return packed.join(wanted, ["doc", "version"]).mapInArrow(
+    return texts.join(wanted, ["doc", "version"]).mapInArrow(
         _contents(min_bytes),
         "anchor int, high long, low long, doc long, version int, start long, content binary")
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, anchor_limit: int = ANCHOR_LIMIT) -> DataFrame:
+def repeated_spans(docs: DataFrame, texts: DataFrame, min_bytes: int = MIN_BYTES,
+                   anchor_limit: int = ANCHOR_LIMIT) -> DataFrame:
     """(doc, version, start, length) of passages that stand earlier; they may overlap.
 
-    ``docs`` has doc and version, which order the documents, and text.
+    ``docs`` has doc and version, which order the documents, and text;
+    ``texts`` are its texts, packed.
     """
     marked = _marked(docs, min_bytes, anchor_limit)
-    found = (compared_rows(docs, marked, min_bytes)
+    found = (compared_rows(texts, marked, min_bytes)
              .repartition("anchor").sortWithinPartitions("anchor", "high", "low", "doc", "version", "start")
              .mapInArrow(_repeated_rows(min_bytes), "doc long, version int, start long, length long"))
     copies = marked.where("copy").select(
@@ -364,13 +375,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, anchor_limit: in
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans").withColumns({
         "_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)),
         "_version": F.shiftright(F.xxhash64("text"), 32).cast("int")})
-    spans = (repeated_spans(docs.select(F.col("_doc").alias("doc"), F.col("_version").alias("version"), "text"),
-                            min_bytes, anchor_limit)
-             .groupBy(F.col("doc").alias("_doc"), F.col("version").alias("_version"))
+    keyed = docs.select(F.col("_doc").alias("doc"), F.col("_version").alias("version"), "text")
+    texts = _packed_texts(keyed)
+    spans = (repeated_spans(keyed, texts, min_bytes, anchor_limit).groupBy("doc", "version")
              .agg(F.collect_list(F.struct("start", "length")).alias("_spans")))
+    cleaned = texts.join(spans, ["doc", "version"], "left").toDF("_doc", "_version", "_packed", "_spans")
     rest = docs.drop("text")
-    packed = docs.mapInArrow(_pack, tx.schema_of(rest, "_packed binary"))
-    whole = packed.join(spans, ["_doc", "_version"], "left").drop("_doc", "_version")
+    whole = rest.join(cleaned, ["_doc", "_version"]).drop("_doc", "_version")
     return whole.mapInArrow(_remove, tx.schema_of(
         rest.drop("_doc", "_version"), "n_bytes long", "n_removed long", "n_spans long", "kept binary"))
 

@@ -56,7 +56,7 @@ def test_anchor_at_the_edge_of_a_shared_passage_is_split(spark):
     rows = [(i, "".join(rng.choices("abcdefgh ", k=80)) + passage, "x") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc long, text string, start string").withColumn("version", F.lit(0))
     marked = repeated_passages._marked(docs, 100, 10_000)
-    held = (repeated_passages.compared_rows(docs, marked, 100).groupBy("anchor")
+    held = (repeated_passages.compared_rows(repeated_passages._packed_texts(docs), marked, 100).groupBy("anchor")
             .agg(F.sum(F.octet_length("content")).alias("n"), F.count("high").alias("windows")))
     largest = held.agg(F.max("n"), F.max("windows"), F.sum("windows")).first()
     assert (largest[0] or 0) <= 10_000 and largest[1] < 100 < largest[2]
