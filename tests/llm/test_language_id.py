@@ -1,8 +1,12 @@
+import math
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from cobasket.llm import language_id
 from cobasket.llm.language_id import document_languages, identify, train
 
 
@@ -36,3 +40,27 @@ def test_too_many_languages_are_refused(spark):
     rows = spark.range(8_001).select(F.lit("x").alias("text"), F.col("id").cast("string").alias("lang"))
     with pytest.raises(ValueError, match="more than"):
         train(rows)
+
+
+def test_scores_equal_a_plain_naive_bayes(spark):
+    rng = random.Random(4)
+    rows = [("".join(rng.choices(letters, k=rng.randint(5, 60))), lang)
+            for lang, letters in (("x", "abcd "), ("y", "cdef "), ("z", "aceé ")) for _ in range(15 + 5 * (lang == "x"))]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+
+    def grams(text):
+        found = language_id._ngram_buckets([text])[0].ravel().tolist()
+        return [g for g in found if g < language_id.BUCKETS]
+
+    counts = {lang: Counter(g for t, own in rows if own == lang for g in grams(t)) for lang in "xyz"}
+    texts = ["".join(rng.choices("abcdefé ", k=rng.randint(1, 30))) + "a" for _ in range(60)]
+    found = language_id.identify(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()
+    for row in found:
+        scores = {}
+        for lang, known in counts.items():
+            total = sum(known.values()) + language_id.SMOOTHING * language_id.BUCKETS
+            scores[lang] = math.log(sum(own == lang for _, own in rows) / len(rows)) + sum(
+                math.log((known[g] + language_id.SMOOTHING) / total) for g in grams(row.text))
+        best = max(scores.values())
+        assert scores[row.lang_pred] == pytest.approx(best)
+        assert row.score == pytest.approx(1 / sum(math.exp(v - best) for v in scores.values()))
