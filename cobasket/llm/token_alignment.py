@@ -30,7 +30,7 @@ from cobasket.sources.tables import read_table
 
 PIECE_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 3 << 20
 #: Ends that one piece of a merge takes in.
 PIECE_ENDS = 1 << 16
 #: Id pairs that are counted apart from the rest; no other holds more than this part of all rows.
@@ -107,7 +107,7 @@ def overlaps(a: np.ndarray, b: np.ndarray, piece: int = PIECE_ENDS) -> tuple[np.
     return tuple(np.concatenate(part) for part in zip(*pieces))
 
 
-def _spells(vocabulary, ids: np.ndarray, counts: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _spells(vocabulary: PieceModel, ids: np.ndarray, counts: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Whether the tokens of each text join to its bytes in ``data``."""
     lengths = vocabulary.starts[ids + 1] - vocabulary.starts[ids]
     ends = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(counts)))]
@@ -134,7 +134,7 @@ def align_texts(a: byte_bpe.Vocabulary, b: PieceModel, texts: list[bytes]) -> pa
     data = np.frombuffer(b"".join(lead), np.uint8)
     a_ids, a_counts = byte_bpe.encode_texts(a, [lead[i] for i in some])
     b_ids, b_counts = b.encode([texts[i] for i in some])
-    same = _spells(a, a_ids, a_counts, data, sizes[some]) & _spells(b, b_ids, b_counts, data, sizes[some]) if len(some) else some
+    same = _spells(b, b_ids, b_counts, data, sizes[some])  # tokens of a are pieces of the bytes themselves
     a_ids, b_ids = a_ids[np.repeat(same, a_counts)].astype(np.int64), b_ids[np.repeat(same, b_counts)]
     some, a_counts, b_counts = some[same], a_counts[same], b_counts[same]
     a_token, b_token, a_cut, b_cut = overlaps(
@@ -181,8 +181,8 @@ def align(docs: DataFrame, a: byte_bpe.Vocabulary, b: PieceModel, text: str = "t
     counts the overlaps of a token of a with one of b, and ``links`` says how
     often each pair of ids overlaps.
 
-    A null or empty text has no tokens, nor has one that a tokenizer changes,
-    as some characters are read as others.  Columns of ``docs`` named like the
+    A null or empty text has no tokens, nor has one that sentencepiece changes,
+    as it reads some characters as others.  Columns of ``docs`` named like the
     new ones are replaced.
     """
     docs = docs.drop(*ADDED)
