@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cobasket.operators.ranking import with_position
-from cobasket.plans.common import load_nv_interactions
+from cobasket.plans.common import state_interactions
 from cobasket.plans.feed_jobs import REVIEW_COLUMNS, latest_versions
 from cobasket.sources.tables import read_table
 
@@ -25,6 +25,13 @@ def dense_ids(values: DataFrame, col: str, id_col: str) -> DataFrame:
     return ranked.select(col, (F.col("_pos") - 1).cast("int").alias(id_col))
 
 
+def current_ratings(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """(user_id, business_id, rating): mean stars over the current version of each Nevada review."""
+    current = latest_versions(reviews, ["user_id", "business_id", "stars"]).where("stars IS NOT NULL")
+    return (state_interactions(current, businesses, extra=["stars"])
+            .groupBy("user_id", "business_id").agg(F.avg("stars").alias("rating")))
+
+
 def als_business_recommendations(spark: SparkSession, data_dir: str, k: int = 10,
                                  rank: int = 16, seed: int = 42) -> DataFrame:
     """Top ``k`` Nevada businesses per user that the user has not reviewed, by ALS score.
@@ -34,8 +41,9 @@ def als_business_recommendations(spark: SparkSession, data_dir: str, k: int = 10
     """
     from pyspark.ml.recommendation import ALS
 
-    inter = load_nv_interactions(spark, data_dir, ["stars"]).where(F.col("stars").isNotNull())
-    ratings = inter.groupBy("user_id", "business_id").agg(F.avg("stars").alias("rating"))
+    ratings = current_ratings(
+        read_table(spark, data_dir, "reviews", ["review_id", "ingested_at", "user_id", "business_id", "stars"]),
+        read_table(spark, data_dir, "businesses", ["business_id", "state"]))
     users = dense_ids(ratings, "user_id", "u")
     items = dense_ids(ratings, "business_id", "b")
     train = ratings.join(users, "user_id").join(items, "business_id").cache()

@@ -73,3 +73,12 @@ def test_heavy_users_still_get_k_new_businesses(spark, data_root):
              .join(recs.groupBy("user_id").count(), "user_id", "left")
              .where(F.coalesce(F.col("count"), F.lit(0)) < F.least(F.lit(5), n_items - F.col("n_seen"))))
     assert short.count() == 0
+
+
+def test_ratings_take_the_current_version_of_a_review(spark):
+    reviews = spark.createDataFrame(
+        [("r1", 1, "u", "b", 1), ("r1", 2, "u", "b", 5), ("r1", 2, "u", "b", 5), ("r2", 1, "u", "b", 4),
+         ("r3", 1, "u", "c", 3), ("r3", 2, "u", "c", None)],
+        "review_id string, ingested_at int, user_id string, business_id string, stars int")
+    businesses = spark.createDataFrame([("b", "NV"), ("b", "NV"), ("c", "NV")], "business_id string, state string")
+    assert [tuple(r) for r in models.current_ratings(reviews, businesses).collect()] == [("u", "b", 4.5)]
