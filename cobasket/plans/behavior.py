@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.functions.thresholds import relative_support_value
+from cobasket.operators.bursts import bursts
 from cobasket.operators.graph import dense_core
-from cobasket.operators.mining import counted_schema, level_wise
+from cobasket.operators.mining import counted_schema, level_wise, reliable_checkpoint
 from cobasket.operators.rules import single_item_rules
 from cobasket.operators.sequences import frequent_sequences
 from cobasket.operators.support import containment_join
 from cobasket.plans.common import load_nv_interactions, nv_threshold, user_business_pairs
+from cobasket.plans.feed_jobs import latest_versions
 from cobasket.plans.reviews import frequent_pairs_table, nv_pairs
+from cobasket.sources.tables import read_table
 
 BACKTEST_START = "2022-01-01"
 
@@ -120,3 +123,17 @@ def frequent_business_sequences(spark: SparkSession, data_dir: str) -> DataFrame
         F.col("user_id").alias("basket_id"), F.col("business_id").alias("item"), F.col("review_date").alias("at"))
     n = events.select("basket_id").distinct().count()
     return frequent_sequences(events, relative_support_value(n, 200, 5))
+
+
+def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a business received far more reviews than it usually does.
+
+    The usual rate is that of all days between the first and the last review of
+    any business; each review counts once, in its current version.
+    """
+    reviews = read_table(spark, data_dir, "reviews", ["review_id", "ingested_at", "business_id", "review_date"])
+    daily = reliable_checkpoint(
+        latest_versions(reviews, ["business_id", "review_date"]).where("business_id IS NOT NULL")
+        .groupBy("business_id", F.col("review_date").cast("date").alias("day")).agg(F.count("*").alias("events")))
+    span = daily.agg(F.datediff(F.max("day"), F.min("day")) + 1).first()[0] or 1
+    return bursts(daily, "business_id", span).withColumnRenamed("events", "reviews")
