@@ -21,6 +21,9 @@ from cobasket.sources.tables import read_table
 BLANKS = b" \t\n\x0b\x0c\r"
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
+#: A line in more than this share of the documents is looked up in a broadcast table.  There can be
+#: at most 1 / HOT_SHARE such lines for every line of an average document.
+HOT_SHARE = 0.01
 
 
 def _line_rows(min_chars: int):
@@ -71,8 +74,14 @@ def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
     lines = (docs.select(*keys.columns, "text").where("doc_id is not null")
              .mapInArrow(_line_rows(min_chars), schema_of(keys, "position int", "line binary")))
     common = (lines.groupBy("line").agg(F.countDistinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
-              .where(F.col("n") >= min_documents).select("line", "keeper"))
-    dropped = (lines.join(common, "line").where("doc_id != keeper")
+              .where(F.col("n") >= min_documents))
+    is_hot = F.col("n") > HOT_SHARE * docs.count()
+    hot = common.where(is_hot).select("line", F.col("keeper").alias("hot_keeper"))
+    rest = common.where(~is_hot).select(F.col("line").alias("met_by"), "keeper")
+    # Rows of hot lines have their answer already; they go by document, so that they don't meet in one task.
+    met_by = F.when(F.col("hot_keeper").isNull(), F.col("line")).otherwise(F.col("_id_key").cast("string").cast("binary"))
+    dropped = (lines.join(F.broadcast(hot), "line", "left").withColumn("met_by", met_by).join(rest, "met_by", "left")
+               .where(F.col("doc_id") != F.coalesce("hot_keeper", "keeper"))
                .groupBy("_id_key", "_text_key").agg(F.collect_set("position").alias("_dropped")))
     whole = docs.join(dropped, ["_id_key", "_text_key"], "left").drop("_id_key", "_text_key")
     return whole.mapInArrow(_without_lines, schema_of(

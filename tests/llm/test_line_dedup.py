@@ -1,5 +1,8 @@
 from collections import defaultdict
 
+import pytest
+
+from cobasket.llm import line_dedup
 from cobasket.llm.line_dedup import drop_common_lines
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -9,7 +12,9 @@ def _key(line):
     return "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(BLANKS))
 
 
-def test_matches_a_plain_version_on_odd_rows(spark):
+@pytest.mark.parametrize("hot_share", [0.01, 0.3, 1.0])
+def test_matches_a_plain_version_on_odd_rows(spark, monkeypatch, hot_share):
+    monkeypatch.setattr(line_dedup, "HOT_SHARE", hot_share)
     long_line = "A line that is shared by many documents"
     rows = [(i, f"{long_line}\nown {i}\n  {long_line.upper()}\t\nshort", "s") for i in range(6)]
     rows += [(7, None, None), (8, "", "s"), (None, f"{long_line}\nx", "s"), (3, f"{long_line}\nsecond row", "s"),
