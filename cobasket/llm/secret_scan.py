@@ -146,8 +146,22 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
         keep = F.char_length(m["value"]) >= rule.min_chars
         return F.struct(end.alias("at"), F.when(keep, F.array_append(state["spans"], own)).otherwise(state["spans"]).alias("spans"))
 
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-    return F.aggregate(matches, begin, add, lambda state: state["spans"])
+    def run(at: Column, m: Column, first: Column | int, n: Column, done: Column) -> Column:
+        """The state after ``n`` matches from ``first`` on, with their spans behind ``done``."""
+        begin = F.struct(at.alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+        return F.aggregate(F.slice(m, first, n), begin, add, lambda own: F.struct(
+            own["at"].alias("at"), F.concat(done, own["spans"]).alias("spans")))
+
+    def whole(m: Column) -> Column:
+        # Adding to an array copies it.  With about sqrt(n) blocks of sqrt(n) matches, n matches take n * sqrt(n) copies.
+        block = F.ceil(F.sqrt(F.size(m))).cast("int")
+        begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(m), block), begin,
+                           lambda state, first: run(state["at"], m, first, block, state["spans"]),
+                           lambda state: state["spans"])
+
+    # An array of one, so that the matches are found once and not again for every block
+    return F.get(F.transform(F.array(matches), whole), 0)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + MORE_RULES) -> DataFrame:

@@ -46,6 +46,14 @@ def test_random_texts(spark):
     assert find_secrets(docs, [Rule("digits", "[0-9]{3,}")]).count() == len(rows)
 
 
+def test_very_many_secrets_in_one_text(spark):
+    text = "token=abcdefgh é " * 100_000
+    row = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).selectExpr(
+        "size(secrets) AS n", "secrets[99999] AS last").first()
+    assert row.n == 100_000
+    assert (row["last"].start, row["last"].end) == (17 * 99_999, 17 * 99_999 + 14)
+
+
 def test_documents(spark, data_root):
     folder = os.path.join(data_root, "odd")
     texts = [(r.doc_id, r.text or "") for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
