@@ -16,11 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project_fields(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep and reorder named fields."""
-    return df.select(*cols)
-
-
 def filter_attribute(df: DataFrame, column: str, value) -> DataFrame:
     """Rows whose ``column`` equals ``value`` exactly (case and spaces matter)."""
     return df.where(F.col(column) == F.lit(value))
@@ -83,12 +78,6 @@ def count_baskets_value(pairs: DataFrame) -> int:
     return int(pairs.agg(F.countDistinct("basket_id")).first()[0])
 
 
-def item_support(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Number of baskets holding each item (``support``), with map-side partial counts."""
-    return (distinct_pairs(pairs, by).groupBy(*by, "item")
-            .agg(F.count("*").alias("support")))
-
-
 def chunk_by_last_character(basket_col: str = "basket_id", n: int = 2) -> Column:
     """Chunk of a basket: code point of the last character of its id, mod ``n``."""
     from cobasket.functions.itemsets import last_code_point

@@ -82,11 +82,3 @@ def overlap_candidates(level: DataFrame) -> DataFrame:
 def subset_candidates(level: DataFrame, k: int) -> DataFrame:
     """Every k-subset of the items that survive in ``level``."""
     return ordered_subsets(surviving_items(level), k)
-
-
-def union_candidates(*itemsets: DataFrame) -> DataFrame:
-    """Distinct union of several tables of sets (column ``items``)."""
-    out = itemsets[0].select("items")
-    for other in itemsets[1:]:
-        out = out.unionByName(other.select("items"))
-    return out.distinct()

@@ -7,9 +7,12 @@ miners return.  Subsets are reached by equi-joins on the sorted item arrays.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.operators.mining import reliable_checkpoint
 from cobasket.operators.support import containment_join
 
 
@@ -38,32 +41,29 @@ def maximal_itemsets(frequent: DataFrame) -> DataFrame:
     return frequent.join(covered, "items", "left_anti").select("items", "size", "support")
 
 
-def _bit(i):
-    """Bit ``i`` of the current split mask."""
-    return F.pmod((F.col("_mask") / F.pow(F.lit(2.0), i)).cast("long"), F.lit(2))
-
-
 def association_rules(frequent: DataFrame, n_baskets: int, min_confidence: float = 0.5) -> DataFrame:
     """Rules X -> Y for every frequent F = X ∪ Y with both sides non-empty.
 
     confidence = support(F) / support(X); lift = confidence * N / support(Y).
-    Splits are enumerated by bit masks over F's items, one row per split.
+    Y starts with one item of F and takes in further, larger ones.  Confidence
+    can only fall as X loses items, so a rule below the minimum is not grown.
     """
-    sup = frequent.select(F.col("items").alias("_s_items"), F.col("support").alias("_s_sup"))
-    splits = (frequent.where(F.col("size") >= 2)
-              .select("items", "support", "size",
-                      F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.col("size")).cast("long") - 2))
-                      .alias("_mask"))
-              .select(F.col("support"),
-                      F.filter("items", lambda v, i: _bit(i) == 1).alias("antecedent"),
-                      F.filter("items", lambda v, i: _bit(i) == 0).alias("consequent")))
-    with_x = (splits.join(sup, splits.antecedent == sup._s_items)
-              .select("antecedent", "consequent", "support", F.col("_s_sup").alias("_sx")))
-    with_y = (with_x.join(sup, with_x.consequent == sup._s_items)
-              .select("antecedent", "consequent", "support", "_sx", F.col("_s_sup").alias("_sy")))
+    known = frequent.select(F.col("items").alias("antecedent"), F.col("support").alias("_sx"))
     conf = F.col("support").cast("double") / F.col("_sx")
-    return (with_y.withColumn("confidence", conf)
-            .where(F.col("confidence") >= F.lit(min_confidence))
+    grown = frequent.select(F.col("items").alias("antecedent"), F.array().cast("array<string>").alias("consequent"), "support")
+    found = []
+    while not found or not found[-1].isEmpty():
+        last = F.try_element_at("consequent", F.lit(-1))
+        grown = (grown.where(F.size("antecedent") > 1)
+                 .select("*", F.explode("antecedent").alias("_moved")).where(last.isNull() | (F.col("_moved") > last))
+                 .select(F.array_remove("antecedent", F.col("_moved")).alias("antecedent"),
+                         F.array_append("consequent", F.col("_moved")).alias("consequent"), "support")
+                 .join(known, "antecedent").withColumn("confidence", conf)
+                 .where(F.col("confidence") >= F.lit(min_confidence)))
+        found.append(reliable_checkpoint(grown))
+        grown = found[-1].drop("_sx", "confidence")
+    rules = reduce(DataFrame.unionByName, found)
+    return (rules.join(frequent.select(F.col("items").alias("consequent"), F.col("support").alias("_sy")), "consequent")
             .select("antecedent", "consequent", F.col("support").cast("long"), "confidence",
                     (F.col("confidence") * F.lit(float(n_baskets)) / F.col("_sy")).alias("lift")))
 
@@ -96,13 +96,11 @@ def pair_lift(pairs_table: DataFrame, singles: DataFrame, n_baskets: int) -> Dat
 def rule_recommendations(pairs: DataFrame, rules: DataFrame) -> DataFrame:
     """(basket, item) suggested by rules whose antecedent lies inside the basket.
 
-    Only rules with a one-item consequent are used; items already in the
+    ``rules`` are those of :func:`single_item_rules`; items already in the
     basket are not suggested.  ``confidence`` is the best such rule's and
     ``rules`` how many there are.
     """
-    single = (rules.where(F.size("consequent") == 1)
-              .select(F.col("antecedent").alias("items"),
-                      F.get("consequent", 0).alias("item"), "confidence"))
+    single = rules.select(F.col("antecedent").alias("items"), F.col("consequent").alias("item"), "confidence")
     holders = containment_join(pairs, single.select("items"))
     suggested = (holders.join(single, "items")
                  .join(pairs.select("basket_id", "item"), ["basket_id", "item"], "left_anti"))

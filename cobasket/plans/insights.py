@@ -61,9 +61,8 @@ def pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses suggested to users by confident one-business rules."""
-    pairs, n, _, frequent = _mined(spark, data_dir)
-    rules = rule_ops.association_rules(frequent, n, 0.5)
-    recs = rule_ops.rule_recommendations(pairs, rules)
+    pairs, _, _, frequent = _mined(spark, data_dir)
+    recs = rule_ops.rule_recommendations(pairs, rule_ops.single_item_rules(frequent, 0.5))
     return recs.select(F.col("basket_id").alias("user_id"), F.col("item").alias("business_id"),
                        "confidence", F.col("rules").cast("long"))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobasket.functions.itemsets import split_fields
 from cobasket.sources.tables import read_table
 
 
@@ -30,7 +31,7 @@ def drop_header_rows(lines: DataFrame, header: str | None) -> DataFrame:
 
 def split_pair(line: Column) -> tuple[Column, Column]:
     """(user, business) of one line; raises on a line with no comma."""
-    parts = F.split(line, ",", -1)
+    parts = split_fields(line)
     user = F.when(F.instr(line, ",") == 0,
                   F.raise_error(F.concat(F.lit("pair line without a comma: "), line))
                   ).otherwise(parts.getItem(0))
