@@ -193,3 +193,13 @@ def test_mining_leaves_nothing_cached(spark):
     before = spark.sparkContext._jsc.getPersistentRDDs().size()
     assert level_wise(pairs, 3).count() == 31
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
+def test_support_in_a_very_wide_basket(spark):
+    """A basket of 20,000 items holds 200 million pairs; only the wanted ones may cost anything."""
+    pairs = spark.range(20000).selectExpr("'wide' AS basket_id", "format_string('i%05d', id) AS item").unionByName(
+        spark.createDataFrame([("b", "i00000"), ("b", "i00001"), ("b", "i19999")], "basket_id string, item string"))
+    wanted = spark.range(19998).selectExpr("array(format_string('i%05d', id), format_string('i%05d', id + 1)) AS items")
+    support = {tuple(r["items"]): r.support for r in itemset_support(pairs, wanted).collect()}
+    assert len(support) == 19998
+    assert support.pop(("i00000", "i00001")) == 2 and set(support.values()) == {1}
