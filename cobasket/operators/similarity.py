@@ -1,22 +1,22 @@
 """Set similarity between items through the baskets they share.
 
-The exact operator counts shared baskets for every co-occurring pair of
-items with the same salted extension as the miner (so a hot basket is
-spread over tasks), then applies the Jaccard threshold.  The approximate
+The exact operator compares items through their narrower baskets first: two
+similar items share one of those, so a basket that holds a large part of all
+items proposes few pairs (prefix filtering).  The approximate
 operator uses MinHash signatures and banding (locality-sensitive hashing)
-to propose candidate pairs and verifies each candidate exactly, so no
-returned pair is wrong and only a small fraction of similar pairs can be
-missed.
+to propose candidate pairs, so a small fraction of similar pairs can be missed.
+Both count every candidate exactly, so no returned pair is wrong.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cobasket.operators.mining import level_wise
+from cobasket.operators.baskets import distinct_pairs
+from cobasket.operators.mining import DEFAULT_SPLIT_WIDTH, reliable_checkpoint
 from cobasket.operators.support import itemset_support
 
 
@@ -33,22 +33,53 @@ def _with_jaccard(shared: DataFrame, sizes: DataFrame) -> DataFrame:
             .drop("_na", "_nb"))
 
 
-def jaccard_pairs(pairs: DataFrame, min_jaccard: float, min_size: int = 1) -> DataFrame:
-    """Exact Jaccard of every pair of items (each in >= ``min_size`` baskets) at or above the threshold.
+def _similar_candidates(kept: DataFrame, min_jaccard: float) -> DataFrame:
+    """(item_a, item_b) that may reach the threshold, out of ``kept(basket_id, item, n)``.
 
-    Two sets of at least n with Jaccard J share at least 2nJ / (1 + J), so
-    pairs with less in common are dropped as soon as they are counted.
+    Two sets with Jaccard J share at least J times the larger one.  Fewer than
+    that of an item's widest baskets are left aside, so similar items still
+    meet in one of the others.  What they share there, and the most that the
+    baskets left aside can add, has to reach J / (1 + J) of both sizes.
     """
-    least = max(1, math.ceil(2 * min_size * min_jaccard / (1 + min_jaccard) - 1e-9))
-    sizes = item_sizes(pairs).where(F.col("n") >= min_size)
-    kept = pairs.join(sizes.select("item"), "item", "left_semi")
-    co = level_wise(kept, least, max_size=2).where(F.col("size") == 2)
-    shared = co.select(F.get("items", 0).alias("item_a"), F.get("items", 1).alias("item_b"),
-                       F.col("support").alias("shared"))
+    widths = kept.groupBy("basket_id").agg(F.count("*").alias("w"))
+    rows = reliable_checkpoint(kept.join(widths, "basket_id"))
+    widest = Window.partitionBy("item").orderBy(F.desc("w"))
+    aside = (rows.groupBy("item", "n", "w").agg(F.count("*").alias("m")).withColumn("m", F.sum("m").over(widest))
+             .where(F.col("m") < F.col("n") * min_jaccard - 1e-9)
+             .groupBy("item").agg(F.min("w").alias("top"), F.max("m").alias("aside")))
+    rows = (rows.join(aside, "item", "left").where("top IS NULL OR w < top")
+            .withColumn("side", F.struct("item", "n", F.coalesce("top", F.lit(1 << 62)).alias("top"),
+                                         F.coalesce("aside", F.lit(0)).alias("aside"))))
+    # a wide basket is compared in several tasks
+    parts = F.ceil(F.col("w") / DEFAULT_SPLIT_WIDTH).cast("int")
+    a = rows.select("basket_id", F.pmod(F.xxhash64("item"), parts).cast("int").alias("part"), F.col("side").alias("a"))
+    b = rows.select("basket_id", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("side").alias("b"))
+    both = (a.join(b, ["basket_id", "part"])
+            .where((F.col("a.item") < F.col("b.item"))
+                   & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * min_jaccard - 1e-9))
+            .groupBy("a", "b").agg(F.count("*").alias("met")))
+    more = F.when(F.col("a.top") <= F.col("b.top"), F.col("a.aside")).otherwise(F.col("b.aside"))
+    least = (F.col("a.n") + F.col("b.n")) * (min_jaccard / (1 + min_jaccard)) - 1e-9
+    return both.where(F.col("met") + more >= least).select(
+        F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
+
+
+def _verified(kept: DataFrame, sizes: DataFrame, candidates: DataFrame, min_jaccard: float) -> DataFrame:
+    """The candidates (item_a, item_b) that reach the threshold, with ``shared`` and ``jaccard``."""
+    shared = itemset_support(kept, candidates.select(F.array("item_a", "item_b").alias("items"))).select(
+        F.get("items", 0).alias("item_a"), F.get("items", 1).alias("item_b"), F.col("support").alias("shared"))
     return (_with_jaccard(shared, sizes).where(F.col("jaccard") >= F.lit(min_jaccard))
             .select("item_a", "item_b", F.col("shared").cast("long"), "jaccard"))
 
 
+def jaccard_pairs(pairs: DataFrame, min_jaccard: float, min_size: int = 1) -> DataFrame:
+    """Exact Jaccard of every pair of items (each in >= ``min_size`` baskets) at or above the threshold."""
+    pairs = reliable_checkpoint(distinct_pairs(pairs))
+    sizes = item_sizes(pairs).where(F.col("n") >= min_size)
+    kept = pairs.join(sizes, "item")
+    return _verified(kept, sizes, _similar_candidates(kept, min_jaccard), min_jaccard)
+
+
 def lsh_parameters(threshold: float, recall: float, confidence: float,
                    rows: int = 3) -> tuple[int, int]:
     """(bands, rows) so a pair at ``threshold`` collides in some band with high probability.
@@ -86,9 +117,4 @@ def approx_jaccard_pairs(pairs: DataFrame, report_threshold: float, target: floa
     kept = pairs.join(sizes.select("item"), "item", "left_semi")
     bands, rows = lsh_parameters(target, recall, confidence)
     cand = minhash_candidates(kept, bands, rows, seed)
-    wanted = cand.select(F.array("item_a", "item_b").alias("items"))
-    shared = itemset_support(kept, wanted).select(
-        F.get("items", 0).alias("item_a"), F.get("items", 1).alias("item_b"),
-        F.col("support").alias("shared"))
-    return (_with_jaccard(shared, sizes).where(F.col("jaccard") >= F.lit(report_threshold))
-            .select("item_a", "item_b", "jaccard"))
+    return _verified(kept, sizes, cand, report_threshold).select("item_a", "item_b", "jaccard")

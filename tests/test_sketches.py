@@ -102,3 +102,15 @@ def test_distinct_counts_of_empty_and_large_groups(spark):
             .unionByName(spark.createDataFrame([("none", None), ("one", "x"), ("one", "x")], "key string, value string")))
     got = dict(approx_distinct(rows, "key", "value").collect())
     assert got["none"] == 0 and got["one"] == 1 and abs(got["large"] - 100_000) <= 3_000
+
+
+def test_a_basket_with_all_items_proposes_no_similar_pairs(spark):
+    from cobasket.operators.similarity import _similar_candidates, jaccard_pairs
+
+    own = spark.range(15000).selectExpr("format_string('b%d_%d', id DIV 10, id % 5) AS basket_id",
+                                        "format_string('i%04d', id DIV 5) AS item")
+    pairs = own.unionByName(own.selectExpr("'wide' AS basket_id", "item").distinct())
+    sized = pairs.selectExpr("basket_id", "item", "6L AS n")
+    assert _similar_candidates(sized, 0.2).count() == 1500
+    found = jaccard_pairs(pairs, 0.2, min_size=6).collect()
+    assert len(found) == 1500 and {(r.shared, r.jaccard) for r in found} == {(6, 1.0)}
