@@ -13,12 +13,10 @@ the batch a row happens to come in.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cobasket.operators.mining import level_wise
 from cobasket.plans.common import state_interactions
@@ -234,27 +232,12 @@ def stream_monthly_frequent_pairs(spark: SparkSession, data_dir: str,
 # Running totals updated in place --------------------------------------------
 
 
-def _reviewer_deltas():
-    """Per (business, user): this batch's rows, whether the user is new, last arrival."""
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = state.exists
-        rows, last = 0, None
-        for pdf in batches:
-            rows += len(pdf)
-            m = pdf["ingested_at"].max()
-            last = m if last is None or m > last else last
-        state.update((1,))
-        yield pd.DataFrame([[key[0], key[1], rows, 0 if seen else 1, last]],
-                           columns=["business_id", "user_id", "rows", "new_user", "last_ingested_at"])
-    return step
-
-
 def stream_business_reviewers(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running reviews, distinct reviewers and last arrival per business.
 
-    State is one flag per (business, user) seen so far, so a hot business's
-    reviewers are spread over all tasks.  Each micro-batch turns its deltas
+    State is the (business, user) pairs seen so far, kept by Spark's own
+    deduplication, so a hot business's reviewers are spread over all tasks.  Each micro-batch turns its deltas
     into a new version of the result table (versions are complete tables,
     replaced atomically), so the table is current after every batch.
     """
@@ -263,15 +246,16 @@ def stream_business_reviewers(spark: SparkSession, data_dir: str, out_dir: str |
     reviews = (stream_table(spark, data_dir, "reviews", files_per_batch)
                .where(F.col("business_id").isNotNull())
                .select("business_id", "user_id", "ingested_at"))
-    deltas = reviews.groupBy("business_id", "user_id").applyInPandasWithState(
-        _reviewer_deltas(),
-        "business_id string, user_id string, rows long, new_user long, last_ingested_at timestamp_ntz",
-        "seen long", "update", GroupStateTimeout.NoTimeout)
+    new_reviewers = (reviews.select("business_id", "user_id").where(F.col("user_id").isNotNull()).dropDuplicates()
+                     .select("business_id", F.lit(0).alias("rows"), F.lit(1).alias("new_user"),
+                             F.lit(None).cast("timestamp_ntz").alias("last_ingested_at")))
+    deltas = reviews.select("business_id", F.lit(1).alias("rows"), F.lit(0).alias("new_user"),
+                            F.col("ingested_at").cast("timestamp_ntz").alias("last_ingested_at")).unionByName(new_reviewers)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy("business_id").agg(
             F.sum("rows").alias("_r"),
-            F.sum(F.when(F.col("user_id").isNotNull(), F.col("new_user")).otherwise(0)).alias("_u"),
+            F.sum("new_user").alias("_u"),
             F.max("last_ingested_at").alias("_l"))
         # a batch that is replayed must not build on what its first run wrote
         current = read_latest(spark, table, before=batch_id + 1)
@@ -289,7 +273,7 @@ def stream_business_reviewers(spark: SparkSession, data_dir: str, out_dir: str |
                                          F.col("reviewers").cast("long"), "last_ingested_at"),
                            table, batch_id + 1)
 
-    run_batches(deltas, handle, f"{out}/_checkpoint", output_mode="update")
+    run_batches(deltas, handle, f"{out}/_checkpoint")
     latest = read_latest(spark, table)
     if latest is None:
         return spark.createDataFrame(
