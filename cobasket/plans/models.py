@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,16 +121,16 @@ def star_classifier(rows: DataFrame, key: str, *, split_on: str | None = None, t
                      F.when(F.col("stars").isNull(), "unrated")
                      .when(F.pmod(F.xxhash64(F.lit(seed), split_on or key), F.lit(1000))
                             < int(test_fraction * 1000), "test").otherwise("train")
-                     .alias("split"))
-             .cache())
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
-                            family="multinomial")
-    pipeline = Pipeline(stages=[
+                     .alias("split")))
+    # words are split and hashed once, not again for every strength that is tried
+    hashed = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        lr,
     ])
+    split = hashed.fit(split).transform(split).drop("text", "tokens").persist(StorageLevel.MEMORY_AND_DISK)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
+                            family="multinomial")
+    pipeline = Pipeline(stages=[IDF(inputCol="tf", outputCol="features", minDocFreq=2), lr])
     tuner = TrainValidationSplit(
         estimator=pipeline,
         estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build(),
