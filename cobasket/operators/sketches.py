@@ -3,7 +3,7 @@
 * distinct counts: theta sketches;
 * heavy hitters: mergeable Misra-Gries summaries, one per partition, summed;
 * quantiles: Greenwald-Khanna (``percentile_approx``);
-* pair counts: a count-min sketch built with DataFrame aggregation.
+* pair counts: a count-min sketch of all pairs in all baskets, made without listing them.
 """
 
 from __future__ import annotations
@@ -11,12 +11,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.operators.mining import reliable_checkpoint
 
+#: Baskets of up to so many items have their pairs listed, which is faster than convolving.
+FEW_ITEMS = 32
+
 
 def approx_distinct(df: DataFrame, key: str, value: str, log_size: int = 14) -> DataFrame:
     """(key, estimate) of distinct non-null ``value`` per ``key``, in one aggregation.
@@ -66,20 +70,58 @@ def heavy_hitters(df: DataFrame, key: str, fraction: float, error: float) -> Dat
             .select(F.col("key").alias(key), F.col("estimate").cast("long")))
 
 
-def count_min_sketch(keys: DataFrame, width: int, depth: int, seed: int = 29) -> DataFrame:
-    """The sketch as a table (row, bucket, count) over the ``key`` column."""
-    return (keys.select(F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"), "key")
-            .select("row", F.pmod(F.xxhash64(F.lit(seed), "row", "key"), F.lit(width)).alias("bucket"))
-            .groupBy("row", "bucket").agg(F.count("*").alias("count")))
+def _cell(item: str, width: int, seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "row", item), F.lit(width)).cast("int")
 
 
-def count_min_estimate(sketch: DataFrame, queries: DataFrame, width: int, depth: int,
-                       seed: int = 29) -> DataFrame:
-    """Estimated count of each query ``key``: the smallest of its ``depth`` cells."""
-    cells = (queries.select("key", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"))
-             .withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "row", "key"), F.lit(width))))
-    return (cells.join(sketch, ["row", "bucket"], "left")
-            .groupBy("key").agg(F.min(F.coalesce("count", F.lit(0))).alias("estimate")))
+def _pair_cells(width: int, depth: int):
+    """Adds up the sketches of baskets given as (row, n, cells, counts): how many items fall in each cell."""
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((depth, width), dtype=np.int64)
+        for batch in batches:
+            narrow = batch["n"] <= FEW_ITEMS
+            for n, same in batch[narrow].groupby("n"):  # baskets of one size at once
+                items = np.repeat(np.concatenate(same["cells"].tolist()), np.concatenate(same["counts"].tolist()))
+                first, second = np.triu_indices(n, 1)
+                items = items.reshape(-1, n)
+                sums = (items[:, first] + items[:, second]) % width + same["row"].to_numpy()[:, None] * width
+                total += np.bincount(sums.ravel(), minlength=depth * width).reshape(depth, width)
+            wide = batch[~narrow]
+            for row, cells, counts in zip(wide["row"], wide["cells"], wide["counts"]):
+                held = np.zeros(width)
+                held[cells] = counts
+                ordered = np.rint(np.fft.irfft(np.fft.rfft(held) ** 2, width)).astype(np.int64)
+                np.subtract.at(ordered, 2 * cells % width, counts)  # an item with itself is no pair
+                total[row] += ordered // 2
+        row, bucket = total.nonzero()
+        yield pd.DataFrame({"row": row, "bucket": bucket, "count": total[row, bucket]})
+    return add
+
+
+def pair_sketch(pairs: DataFrame, width: int, depth: int, seed: int = 29) -> DataFrame:
+    """Count-min sketch (row, bucket, count) of the unordered item pairs of all baskets.
+
+    ``pairs(basket_id, item)`` are distinct.  A pair's bucket is the sum of its
+    items' cells, modulo ``width``; two different pairs still meet with
+    probability 1 / width.  All pairs of a basket are then counted by
+    convolving its cells with themselves, in time that doesn't grow with the
+    square of the basket.
+    """
+    cells = (pairs.repartition("basket_id")
+             .select("basket_id", "item", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"))
+             .groupBy("basket_id", "row", _cell("item", width, seed).alias("cell")).agg(F.count("*").alias("n"))
+             .groupBy("basket_id", "row").agg(F.collect_list(F.struct("cell", "n")).alias("held"), F.sum("n").alias("n"))
+             .where("n > 1").select("row", "n", F.col("held.cell").alias("cells"), F.col("held.n").alias("counts")))
+    return (cells.mapInPandas(_pair_cells(width, depth), "row int, bucket int, count long")
+            .groupBy("row", "bucket").agg(F.sum("count").alias("count")))
+
+
+def pair_estimates(sketch: DataFrame, queries: DataFrame, width: int, depth: int, seed: int = 29) -> DataFrame:
+    """(a, b, estimate) for each distinct pair of ``queries(a, b)``: the smallest of its ``depth`` buckets."""
+    buckets = (queries.select("a", "b", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"))
+               .withColumn("bucket", F.pmod(_cell("a", width, seed) + _cell("b", width, seed), F.lit(width))))
+    return (buckets.join(sketch, ["row", "bucket"], "left")
+            .groupBy("a", "b").agg(F.min(F.coalesce("count", F.lit(0))).alias("estimate")))
 
 
 def count_min_dimensions(epsilon: float, delta: float) -> tuple[int, int]:

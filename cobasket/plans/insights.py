@@ -15,8 +15,7 @@ from cobasket.operators import rules as rule_ops
 from cobasket.operators import sketches
 from cobasket.operators.baskets import basket_sizes, count_baskets_value
 from cobasket.operators.graph import connected_components
-from cobasket.operators.mining import (DEFAULT_SPLIT_WIDTH, Occurrences, counted_schema,
-                                       extend_occurrences, level_wise)
+from cobasket.operators.mining import counted_schema, level_wise, reliable_checkpoint
 from cobasket.operators.sampling import sampled_itemsets
 from cobasket.operators.similarity import approx_jaccard_pairs, jaccard_pairs
 from cobasket.operators.support import containment_join
@@ -165,27 +164,16 @@ def approx_pair_support(spark: SparkSession, data_dir: str) -> DataFrame:
     ceil(e / 0.0005) and depth ceil(ln 100); an estimate is never below the
     true count and exceeds it by more than 0.0005 P with probability <= 1%.
     """
-    pairs = nv_pairs(spark, data_dir)
+    pairs = reliable_checkpoint(nv_pairs(spark, data_dir))
     n = count_baskets_value(pairs)
     if n == 0:
         return spark.createDataFrame([], "business_a string, business_b string, estimate bigint")
     width, depth = sketches.count_min_dimensions(0.0005, 0.01)
-    every_pair = _basket_pairs(pairs)
-    sketch = sketches.count_min_sketch(every_pair.select(F.concat_ws("\u0000", "a", "b").alias("key")),
-                                       width, depth)
+    sketch = sketches.pair_sketch(pairs, width, depth)
     frequent = frequent_pairs_table(pairs, relative_support_value(n, 200, 5))
-    queries = frequent.select("business_a", "business_b",
-                              F.concat_ws("\u0000", "business_a", "business_b").alias("key"))
-    est = sketches.count_min_estimate(sketch, queries.select("key"), width, depth)
-    return (queries.join(est, "key")
-            .select("business_a", "business_b", F.col("estimate").cast("long")))
-
-
-def _basket_pairs(pairs: DataFrame) -> DataFrame:
-    """Every unordered item pair of every basket, one row per (basket, pair)."""
-    init = Occurrences(pairs.select("basket_id", "item").distinct(), [], DEFAULT_SPLIT_WIDTH)
-    two = extend_occurrences(init.occ, init.wide_items, [])
-    return two.select(F.get("items", 0).alias("a"), F.get("items", 1).alias("b"))
+    queries = frequent.select(F.col("business_a").alias("a"), F.col("business_b").alias("b"))
+    return sketches.pair_estimates(sketch, queries, width, depth).select(
+        F.col("a").alias("business_a"), F.col("b").alias("business_b"), F.col("estimate").cast("long"))
 
 
 def approx_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:

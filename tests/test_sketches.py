@@ -104,6 +104,20 @@ def test_distinct_counts_of_empty_and_large_groups(spark):
     assert got["none"] == 0 and got["one"] == 1 and abs(got["large"] - 100_000) <= 3_000
 
 
+def test_pair_sketch_covers_every_pair_of_a_very_wide_basket(spark):
+    """20,000 items make 200 million pairs, which are counted without being listed."""
+    from cobasket.operators.sketches import pair_estimates, pair_sketch
+
+    wide = spark.range(20000).selectExpr("'wide' AS basket_id", "cast(id AS string) AS item")
+    narrow = spark.range(300).selectExpr("cast(id DIV 3 AS string) AS basket_id", "cast(id % 3 AS string) AS item")
+    sketch = pair_sketch(wide.unionByName(narrow), 1009, 3)
+    every = 20000 * 19999 // 2 + 300
+    assert {r.row: r.n for r in sketch.groupBy("row").agg({"count": "sum"}).toDF("row", "n").collect()} == dict.fromkeys(range(3), every)
+    asked = spark.createDataFrame([("0", "1"), ("1", "2"), ("7", "8")], "a string, b string")
+    few = {(r.a, r.b): r.estimate for r in pair_estimates(pair_sketch(narrow, 1009, 3), asked, 1009, 3).collect()}
+    assert few == {("0", "1"): 100, ("1", "2"): 100, ("7", "8"): 0}
+
+
 def test_a_basket_with_all_items_proposes_no_similar_pairs(spark):
     from cobasket.operators.similarity import _similar_candidates, jaccard_pairs
 
