@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cobasket.operators import candidates as cand_ops
+from cobasket.operators.common_items import common_item_levels
 from cobasket.operators.mining import fpgrowth, frequent_itemsets, level_wise
 from cobasket.operators.report import report_lines
 from cobasket.operators.son import son_candidates, son_frequent_itemsets
@@ -130,6 +131,21 @@ def test_methods_agree_with_brute_force(spark, baskets, s):
     assert mined(fpgrowth(pairs, s, len(baskets))) == expected
 
 
+def test_common_items_are_counted_without_a_row_per_occurrence(spark):
+    rng = random.Random(4)
+    baskets = {f"u{n:03d}": [i for i in "abcdefgh" if rng.random() < 0.6] + [f"rare{n}"] for n in range(150)}
+    pairs = spark.createDataFrame([(u, i) for u, items in baskets.items() for i in items], "basket_id string, item string")
+    expected = brute_force(baskets, 15)
+    levels = common_item_levels(pairs, spark.createDataFrame([(i,) for i in "abcdefgh"], "item string"), 15)
+    assert {tuple(r["items"]): r["support"] for found in levels for r in found.collect()} == {
+        items: n for items, n in expected.items() if len(items) > 1}
+    assert mined(level_wise(pairs, lambda n: n // 10)) == expected
+    assert mined(level_wise(pairs, lambda n: n // 10, max_size=2)) == {c: n for c, n in expected.items() if len(c) < 3}
+    without_ab = lambda sets: sets.where("NOT (array_contains(items, 'a') AND array_contains(items, 'b'))")
+    assert mined(level_wise(pairs, lambda n: n // 10, admit=without_ab)) == {
+        c: n for c, n in expected.items() if not {"a", "b"} <= set(c)}
+
+
 @settings(max_examples=3, deadline=None)
 @given(baskets=baskets_strategy)
 def test_support_counting_matches_brute_force(spark, baskets):
