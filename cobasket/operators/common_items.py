@@ -19,26 +19,28 @@ from pyspark.sql import functions as F
 
 #: More frequent items than this make too many pairs to count each of them.
 MOST_ITEMS = 1_000
+#: A block is closed once it has so many.
 BASKETS_PER_BLOCK = 1 << 16
 #: Sets of the last level whose candidates are counted in one go.
 SETS_PER_PART = 10_000
 
 
 def _pack(n_items: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def packed(baskets: list[np.ndarray]) -> pa.RecordBatch:
+    def packed(baskets: pa.ListArray) -> pa.RecordBatch:
         holds = np.zeros((n_items, -(-len(baskets) // 64) * 64), dtype=bool)
-        holds[np.concatenate(baskets), np.repeat(np.arange(len(baskets)), [len(b) for b in baskets])] = True
+        holds[baskets.flatten().to_numpy(), np.repeat(np.arange(len(baskets)), np.diff(baskets.offsets.to_numpy()))] = True
         return pa.RecordBatch.from_arrays([pa.array([np.packbits(holds, axis=1).tobytes()], pa.binary())], ["bits"])
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held, n = [], 0
         for batch in batches:
-            held += batch.column("codes").to_numpy(zero_copy_only=False).tolist()
-            while len(held) >= BASKETS_PER_BLOCK:
-                yield packed(held[:BASKETS_PER_BLOCK])
-                held = held[BASKETS_PER_BLOCK:]
-        if held:
-            yield packed(held)
+            held.append(batch.column("codes"))
+            n += batch.num_rows
+            if n >= BASKETS_PER_BLOCK:
+                yield packed(pa.concat_arrays(held))
+                held, n = [], 0
+        if n:
+            yield packed(pa.concat_arrays(held))
     return pack
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +76,9 @@ def state_contrast_sets(spark: SparkSession, data_dir: str, states: tuple[str, s
     if len(baskets) < 2:
         return spark.createDataFrame(
             [], f"{COUNTED_SETS}, nv_support bigint, az_support bigint, difference double, chi_square double")
-    tenth = spark.createDataFrame([(s, -(-n // 10)) for s, n in baskets.items()], "state string, min_support long")
-    frequent = level_wise(pairs, tenth, by=["state"]).select("state", "items", "support")
+    frequent = reduce(DataFrame.unionByName, (
+        level_wise(pairs.where(F.col("state") == state), lambda n: -(-n // 10))
+        .select(F.lit(state).alias("state"), "items", "support") for state in baskets))
     both = frequent.select("items").distinct().withColumn("state", F.explode(F.array(*map(F.lit, states))))
     others = itemset_support(pairs, both.join(frequent, ["state", "items"], "left_anti"), by=["state"])
     first, second = (F.sum(F.when(F.col("state") == s, F.col("support")).otherwise(0)) for s in states)
