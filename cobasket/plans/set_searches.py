@@ -26,7 +26,7 @@ def store_business_index(spark: SparkSession, data_dir: str, index_dir: str | No
     """Index the reviewers of every Nevada business as a new version of a stored table, ordered by business."""
     table = index_dir or job_dir(spark, "business_index", table_path(data_dir, "reviews"))
     index = set_index(nv_pairs(spark, data_dir))
-    write_next_version(index.repartitionByRange("item", "bucket").sortWithinPartitions("item", "bucket"), table)
+    write_next_version(index.repartitionByRange("item", "part").sortWithinPartitions("item", "part"), table)
     return read_latest(spark, table)
 
 

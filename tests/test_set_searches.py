@@ -7,6 +7,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
+from cobasket.operators import set_index as set_index_module
 from cobasket.operators.set_index import look_up_sets, set_index
 from cobasket.operators.weighted_sets import weighted_sets
 from cobasket.plans import set_searches, set_searches_sql
@@ -41,6 +42,21 @@ def test_lookup_counts_every_set(spark, sets_per_key):
     assert {tuple(r["items"]): (r.all_of, r.any_of) for r in rows} == expected
 
 
+def test_index_holds_each_pair_once_and_is_looked_up_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(set_index_module, "BASKETS_PER_PART", 64)
+    baskets = _baskets(4)
+    index = set_index(spark.createDataFrame([(u, i) for u, held in baskets.items() for i in held] * 2,
+                                            "basket_id string, item string")).collect()
+    assert sum(len(r.baskets) for r in index) == sum(map(len, baskets.values()))
+    assert len({r.part for r in index}) == 5
+    sets = [list(c) for k in (1, 2, 4) for c in combinations("abcdez", k)] + [["a", None], []]
+    found = look_up_sets(spark.createDataFrame(index, "item string, part int, baskets array<int>"),
+                         spark.createDataFrame([(s,) for s in sets], "items array<string>"), 7).collect()
+    assert {tuple(r["items"]): (r.size, r.all_of, r.any_of) for r in found} == {
+        tuple(s): (len(s), sum(bool(s) and held >= set(s) for held in baskets.values()),
+                   sum(bool(held & set(s)) for held in baskets.values())) for s in sets}
+
+
 @pytest.mark.parametrize("worth, combine", [("sum", sum), ("least", min)])
 def test_weighted_sets_equal_all_subsets(spark, worth, combine):
     rng = random.Random(7)
