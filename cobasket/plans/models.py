@@ -8,12 +8,11 @@ rerun gives the same split.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobasket.operators.products import best_unseen
 from cobasket.operators.ranking import with_position
 from cobasket.plans.common import state_interactions
 from cobasket.plans.feed_jobs import REVIEW_COLUMNS, latest_versions
@@ -42,34 +41,20 @@ def als_business_recommendations(spark: SparkSession, data_dir: str, k: int = 10
     """
     from pyspark.ml.recommendation import ALS
 
+    # the ratings are numbered by user and by business and then joined with both: read once for all three
     ratings = current_ratings(
         read_table(spark, data_dir, "reviews", ["review_id", "ingested_at", "user_id", "business_id", "stars"]),
-        read_table(spark, data_dir, "businesses", ["business_id", "state"]))
+        read_table(spark, data_dir, "businesses", ["business_id", "state"])).persist(StorageLevel.MEMORY_AND_DISK)
     users = dense_ids(ratings, "user_id", "u")
     items = dense_ids(ratings, "business_id", "b")
-    train = ratings.join(users, "user_id").join(items, "business_id").cache()
+    train = (ratings.join(users, "user_id").join(items, "business_id").select("u", "b", "rating")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     model = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="u", itemCol="b",
                 ratingCol="rating", coldStartStrategy="drop", seed=seed).fit(train)
-    seen = train.select("u", "b")
-    # A user's top k unseen businesses lie within the top k + (businesses seen).
-    # Users are scored in groups by that length, rounded up to a power of two.
-    needed = seen.groupBy("u").agg(F.count("*").alias("n_seen")).select(
-        "u", F.pow(F.lit(2), F.ceil(F.log2(F.col("n_seen") + k))).cast("int").alias("length")).cache()
-    lengths = sorted(r["length"] for r in needed.select("length").distinct().collect())
-    if not lengths:
-        return spark.createDataFrame([], "user_id string, business_id string, rank int, score double")
-    candidates = reduce(DataFrame.unionByName, (
-        model.recommendForUserSubset(needed.where(F.col("length") == length).select("u"), length)
-        for length in lengths))
-    recs = (candidates
-            .select("u", F.explode("recommendations").alias("r"))
-            .select("u", F.col("r.b").alias("b"), F.col("r.rating").alias("score"))
-            .join(seen, ["u", "b"], "left_anti"))
-    w = Window.partitionBy("u").orderBy(F.desc("score"), F.asc("b"))
-    top = recs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ratings.unpersist()
+    top = best_unseen(model.userFactors, model.itemFactors, train.select("u", "b"), k)
     return (top.join(users, "u").join(items, "b")
-            .select("user_id", "business_id", F.col("rank").cast("int"),
-                    F.col("score").cast("double")))
+            .select("user_id", "business_id", "rank", F.col("score").cast("double")))
 
 
 def review_stars_classifier(spark: SparkSession, data_dir: str, test_fraction: float = 0.2,

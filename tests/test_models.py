@@ -75,6 +75,13 @@ def test_heavy_users_still_get_k_new_businesses(spark, data_root):
     assert short.count() == 0
 
 
+def test_recommendations_keep_only_the_best_while_scoring(spark, data_root):
+    # A cross join would give every user a list of candidates from every block of businesses.
+    recs = models.als_business_recommendations(spark, os.path.join(data_root, "sf0.001"))
+    plan = recs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Cross" not in plan and "Join Inner\n" not in plan
+
+
 def test_ratings_take_the_current_version_of_a_review(spark):
     reviews = spark.createDataFrame(
         [("r1", 1, "u", "b", 1), ("r1", 2, "u", "b", 5), ("r1", 2, "u", "b", 5), ("r2", 1, "u", "b", 4),
